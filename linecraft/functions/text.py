@@ -53,6 +53,8 @@ def leading_fields(c, sep: str, k: int) -> tuple[Column, list[Column]]:
     parts = F.split(s, esc, k)
     rest = F.get(parts, k - 1)
     enough = (F.size(parts) == k) & ~rest.rlike(f"^(?:{esc})*\\z")
+    if k == 1:
+        enough = enough | (s == "")  # an empty line is one empty field
     fields = [F.get(parts, i) for i in range(k - 1)] + [F.substring_index(rest, sep, 1)]
     return enough, fields
 
