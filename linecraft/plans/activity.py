@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecraft.functions.dates import iso_weekday, parse_mdy_date, weekday_label
-from linecraft.functions.text import split_fields, strip_cr
+from linecraft.functions.text import leading_fields, strip_cr
 from linecraft.functions.tuples import format_tuple
 from linecraft.operators.keyed import sum_by_key
 from linecraft.operators.order import top_k
@@ -47,9 +47,9 @@ def activity_tuples(activity: DataFrame) -> DataFrame:
 
 def date_texts(lines: DataFrame) -> DataFrame:
     """Each distinct date field text with its parsed date (NULL if not a date)."""
-    fields = split_fields(strip_cr(F.col("line")), ",")
-    raw = (lines.select(fields.alias("f")).filter(F.size("f") >= 2)
-           .select(F.get(F.col("f"), 1).alias("raw")).distinct())
+    enough, fields = leading_fields(strip_cr(F.col("line")), ",", 2)
+    raw = (lines.select(enough.alias("ok"), fields[1].alias("raw")).filter("ok")
+           .select("raw").distinct())
     return raw.select("raw", parse_mdy_date("raw").alias("day"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linecraft.functions.numbers import parse_decimal, parse_integer
-from linecraft.functions.text import split_fields, strip_cr
+from linecraft.functions.text import leading_fields, split_fields, strip_cr
 from linecraft.operators.keyed import group_values, join_inner, mean_by_key
 from linecraft.operators.order import top_k
 from linecraft.operators.rows import filter_contains
@@ -138,12 +138,13 @@ def mean_of_all_ratings(ratings: DataFrame) -> DataFrame:
 
 def parse_rating_fields(lines: DataFrame) -> DataFrame:
     """Raw item and rating texts of lines with three or more fields, and their values."""
-    fields = split_fields(strip_cr(F.col("line")), "::")
-    split = lines.select(fields.alias("f")).filter(F.size("f") >= 3)
-    return split.select(
-        F.get(F.col("f"), 1).alias("raw_item"), F.get(F.col("f"), 2).alias("raw_rating"),
-        parse_integer(F.get(F.col("f"), 1)).alias("item_id"),
-        parse_decimal(F.get(F.col("f"), 2)).alias("rating"))
+    enough, fields = leading_fields(strip_cr(F.col("line")), "::", 3)
+    split = lines.select(enough.alias("ok"), fields[1].alias("raw_item"),
+                         fields[2].alias("raw_rating"))
+    return split.filter("ok").select(
+        "raw_item", "raw_rating",
+        parse_integer(F.col("raw_item")).alias("item_id"),
+        parse_decimal(F.col("raw_rating")).alias("rating"))
 
 
 # --- entry points over text files -------------------------------------------

@@ -86,9 +86,23 @@ def _with_file(keep: Sequence[str]) -> tuple[str, ...]:
     return tuple(dict.fromkeys(["file_name", *keep]))
 
 
+def _select_after_parse(annotated: DataFrame, columns: Sequence[str], keep_valid) -> DataFrame:
+    """Rows of ``annotated`` whose ``valid`` flag is ``keep_valid``, as ``columns``.
+
+    The parsed columns pass through a one-row ``inline`` generator, which
+    the optimizer does not look through: the validity filter then runs on
+    the parsed values instead of being pushed down and re-evaluating the
+    whole parse inside the scan's filter.
+    """
+    packed = F.inline(F.array(F.struct(*[F.col(c) for c in columns], F.col("valid"))))
+    rows = annotated.select(packed)
+    flag = F.col("valid") if keep_valid else ~F.col("valid")
+    return rows.filter(flag).select(*columns)
+
+
 def _split(annotated: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> Scan:
-    records = annotated.filter("valid").select(*keep, *columns)
-    rejects = annotated.filter(~F.col("valid")).select("file_name", "line")
+    records = _select_after_parse(annotated, [*keep, *columns], True)
+    rejects = _select_after_parse(annotated, ["file_name", "line"], False)
     return Scan(records, rejects)
 
 
