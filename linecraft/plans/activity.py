@@ -53,6 +53,12 @@ def date_texts(lines: DataFrame) -> DataFrame:
     return raw.select("raw", parse_mdy_date("raw").alias("day"))
 
 
+def repeated_reports(activity: DataFrame) -> DataFrame:
+    """``(base, day)`` pairs reported by more than one valid record, with their count."""
+    return (activity.groupBy("base", "day").agg(F.count(F.lit(1)).alias("reports"))
+            .filter(F.col("reports") > 1))
+
+
 def trips_by_user_sum(activity: DataFrame) -> DataFrame:
     """Trips per base folded with a user-written reducer (64-bit addition)."""
     return udaf_reduce(activity.select("base", "trips"), "trips", lambda a, b: a + b,
@@ -103,6 +109,10 @@ def top_bases_query(spark: SparkSession, folder: str) -> DataFrame:
     return top_bases(_activity(spark, folder), 10)
 
 
+def repeated_reports_query(spark: SparkSession, folder: str) -> DataFrame:
+    return repeated_reports(_activity(spark, folder))
+
+
 def user_reduce_query(spark: SparkSession, folder: str) -> DataFrame:
     return trips_by_user_sum(_activity(spark, folder))
 
@@ -137,3 +147,6 @@ ORDER BY trips DESC, base LIMIT 10"""
 
 USER_REDUCE_SQL = f"""WITH {TRIPS_SQL}
 SELECT base, sum(trips)::BIGINT AS trips FROM trips GROUP BY base"""
+
+REPEATED_REPORTS_SQL = f"""WITH {TRIPS_SQL}
+SELECT base, day, count(*) AS reports FROM trips GROUP BY base, day HAVING count(*) > 1"""

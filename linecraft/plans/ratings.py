@@ -21,7 +21,7 @@ from linecraft.operators.sketches import approx_distinct, approx_median
 from linecraft.operators.user import udaf_aggregate
 from linecraft.plans.record_sql import CATALOG_SQL, RATINGS_SQL, RECORD_TAGS_SQL
 from linecraft.plans.tables import load
-from linecraft.sources.records import scan_catalog, scan_ratings
+from linecraft.sources.records import classify_ratings, scan_catalog, scan_ratings
 from linecraft.sources.text import read_text_lines
 
 
@@ -309,3 +309,68 @@ WHERE item_id NOT IN (SELECT item_id FROM ratings)"""
 RATINGS_UNKNOWN_MOVIES_SQL = f"""{_BOTH}
 SELECT item_id, count(*) AS n FROM ratings
 WHERE item_id NOT IN (SELECT item_id FROM catalog) GROUP BY item_id"""
+
+
+# --- rating activity over time ----------------------------------------------
+
+def rating_times(lines: DataFrame) -> DataFrame:
+    """Valid ratings with the time field (field 3, epoch seconds) as a timestamp.
+
+    Lines whose time field is missing or not an integer keep a NULL time.
+    """
+    annotated = classify_ratings(lines, keep=("file_name", "arrived_at"))
+    enough, fields = leading_fields(strip_cr(F.col("line")), "::", 4)
+    seconds = F.when(enough, parse_integer(fields[3]))
+    # Years 1 to 9999 only; other values are not rating times.
+    seconds = F.when(seconds.between(-62135596800, 253402300799), seconds)
+    with_time = annotated.select("file_name", "arrived_at", "item_id", "rating", "valid",
+                                 F.timestamp_seconds(seconds).alias("rated_at"))
+    packed = F.inline(F.array(F.struct(*[F.col(c) for c in with_time.columns])))
+    return with_time.select(packed).filter("valid").drop("valid")
+
+
+def ratings_by_month(lines: DataFrame) -> DataFrame:
+    """Number and mean of valid ratings per calendar month (UTC) of the rating time."""
+    timed = rating_times(lines).filter(F.col("rated_at").isNotNull())
+    month = F.date_trunc("month", F.col("rated_at")).cast("date").alias("month")
+    return timed.groupBy(month).agg(F.count(F.lit(1)).alias("n"),
+                                    F.avg("rating").alias("avg_rating"))
+
+
+def late_ratings(lines: DataFrame, days: int = 30) -> DataFrame:
+    """Per ratings file: valid ratings, and those made more than ``days`` before arrival."""
+    timed = rating_times(lines)
+    late = F.col("rated_at") < F.col("arrived_at") - F.expr(f"INTERVAL {int(days)} DAYS")
+    return timed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.count(F.when(late, 1)).alias("late"))
+
+
+def ratings_by_month_query(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings_by_month(load(spark, folder, "rating_lines"))
+
+
+def late_ratings_query(spark: SparkSession, folder: str) -> DataFrame:
+    return late_ratings(load(spark, folder, "rating_lines"))
+
+
+def _epoch_sql() -> str:
+    secs = "TRY_CAST(fields[4] AS BIGINT)"
+    return ("CASE WHEN len(fields) >= 4 AND regexp_full_match(fields[4], '[+-]?[0-9]+') "
+            f"AND {secs} BETWEEN -62135596800 AND 253402300799 "
+            f"THEN to_timestamp({secs}) END")
+
+
+RATINGS_BY_MONTH_SQL = f"""WITH {RATINGS_SQL},
+timed AS (SELECT rating, {_epoch_sql()} AS rated_at FROM ratings)
+SELECT CAST(date_trunc('month', timezone('UTC', rated_at)) AS DATE) AS month,
+       count(*) AS n, avg(rating) AS avg_rating
+FROM timed WHERE rated_at IS NOT NULL GROUP BY 1"""
+
+LATE_RATINGS_SQL = f"""WITH {RATINGS_SQL},
+timed AS (SELECT r.file_name, {_epoch_sql()} AS rated_at, l.arrived_at
+          FROM ratings r JOIN (SELECT DISTINCT file_name, arrived_at FROM rating_lines) l
+          USING (file_name))
+SELECT file_name, count(*) AS ratings,
+       count(*) FILTER (WHERE rated_at < arrived_at - INTERVAL 30 DAY) AS late
+FROM timed GROUP BY file_name"""

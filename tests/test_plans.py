@@ -61,6 +61,9 @@ QUERIES_WITH_SQL = [
     (greetings.call_status_query, greetings.CALL_STATUS_SQL),
     (stored.word_count_merge_query, stored.WORD_COUNT_MERGE_SQL),
     (stored.catalog_upsert_query, stored.CATALOG_UPSERT_SQL),
+    (ratings.ratings_by_month_query, ratings.RATINGS_BY_MONTH_SQL),
+    (ratings.late_ratings_query, ratings.LATE_RATINGS_SQL),
+    (activity.repeated_reports_query, activity.REPEATED_REPORTS_SQL),
 ]
 
 
