@@ -117,7 +117,7 @@ def user_reduce_query(spark: SparkSession, folder: str) -> DataFrame:
     return trips_by_user_sum(_activity(spark, folder))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results stated in DuckDB SQL, for tests -----------------------
 
 _WD = "upper(strftime(day, '%a'))"
 

@@ -146,7 +146,7 @@ def foreach_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results stated in DuckDB SQL, for tests -----------------------
 
 MAP_ADD_SQL = "SELECT bag, v + 1 AS v FROM number_bags"
 FILTER_NOT_EQUAL_SQL = "SELECT bag, v FROM number_bags WHERE v <> 1"

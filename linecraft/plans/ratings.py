@@ -239,7 +239,7 @@ def ratings_unknown_movies_query(spark: SparkSession, folder: str) -> DataFrame:
     return ratings_unknown_movies(_catalog(spark, folder), _ratings(spark, folder))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results stated in DuckDB SQL, for tests -----------------------
 
 _BOTH = f"WITH {CATALOG_SQL},\n{RATINGS_SQL}"
 

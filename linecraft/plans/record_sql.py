@@ -1,9 +1,9 @@
-"""DuckDB statements of the record rules, used as independent references.
+"""The record rules restated in DuckDB SQL, so tests can check jobs independently.
 
 Each constant is a list of common table expressions over the raw line tables
 (``movie_lines``, ``rating_lines``, ``trip_lines``, ``corpus_lines``) that
-restates a parsing rule in SQL. Query modules prefix their reference SQL with
-them; tests compare every Spark query with its SQL statement.
+restates a parsing rule in SQL. Query modules prefix the SQL statement of
+their results with them; tests compare every Spark query with its statement.
 """
 
 from __future__ import annotations

@@ -104,7 +104,7 @@ def user_tokens_query(spark: SparkSession, folder: str) -> DataFrame:
     return user_tokens(_lines(spark, folder))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results stated in DuckDB SQL, for tests -----------------------
 
 SCAN_TEXT_LINES_SQL = "SELECT regexp_replace(line, '\\r$', '') AS line FROM corpus_lines"
 

@@ -79,6 +79,8 @@ def test_folded_replies_match_sql(spark, duck, small_folder):
     assert bag(got) == bag(duck.execute(greetings.FOLDED_REPLIES_SQL).fetchall())
 
 
+# All lines, names and records in this module are made up for the tests,
+# including the deliberately malformed ones.
 CATALOG = ["1::Ember::Fantasy|Drama", "2::Ember::Fantasy", '3::"Moss": Part 2, The::Fantasy',
            "4::Ash::DarkFantasy", "5::Fantasy Road::Drama", "6::Unrated::Fantasy",
            "7::Lower::fantasy"]

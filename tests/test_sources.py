@@ -10,6 +10,8 @@ from linecraft.sources import (
 from helpers import bag, lines_df
 
 
+# All lines, names and records in this module are made up for the tests,
+# including the deliberately malformed ones.
 def test_catalog_scan_sets_invalid_lines_aside(spark):
     lines = ["1::Ember::Fantasy|Drama\r", '3::"Moss": Part 2, The::Fantasy', "", "   ",
              "tt5::X::Drama", " 6::Y::Drama", "007::Z::Comedy::extra", "8::No tags",

@@ -9,6 +9,8 @@ from linecraft.plans.words import word_count
 
 from helpers import bag
 
+# All lines, names and records in this module are made up for the tests,
+# including the deliberately malformed ones.
 T0 = datetime.datetime(2024, 1, 1)
 SCHEMA = "file_name string, arrived_at timestamp, line string"
 

@@ -9,6 +9,8 @@ from linecraft.streaming.sinks import run_to_end
 
 from helpers import bag
 
+# All lines, names and records in this module are made up for the tests,
+# including the deliberately malformed ones.
 REQ_SCHEMA = ("call_id long, seq long, name string, is_end boolean, is_error boolean, "
               "arrived_at timestamp")
 T0 = datetime.datetime(2024, 1, 1)
