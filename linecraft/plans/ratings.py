@@ -16,7 +16,7 @@ from linecraft.functions.numbers import parse_decimal, parse_integer
 from linecraft.functions.text import leading_fields, split_fields, strip_cr
 from linecraft.operators.keyed import group_values, join_inner, mean_by_key
 from linecraft.operators.order import top_k
-from linecraft.operators.rows import filter_contains
+from linecraft.operators.rows import filter_contains, key_by, map_values
 from linecraft.operators.sketches import approx_distinct, approx_median
 from linecraft.operators.user import udaf_aggregate
 from linecraft.plans.record_sql import CATALOG_SQL, RATINGS_SQL, RECORD_TAGS_SQL
@@ -191,6 +191,14 @@ def group_values_query(spark: SparkSession, folder: str) -> DataFrame:
     return group_values(_ratings(spark, folder), "item_id", "rating", out="ratings")
 
 
+def list_means_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each item's collected ratings turned into their mean by ``map_values``."""
+    lists = key_by(group_values(_ratings(spark, folder), "item_id", "rating"),
+                   "item_id", "values")
+    return map_values(lists, lambda arr: F.aggregate(arr, F.lit(0.0), lambda a, x: a + x)
+                      / F.size(arr))
+
+
 def mean_by_key_query(spark: SparkSession, folder: str) -> DataFrame:
     return mean_by_key(_ratings(spark, folder), "item_id", "rating")
 
@@ -255,6 +263,9 @@ SELECT c.item_id, c.title, r.rating FROM catalog c JOIN ratings r USING (item_id
 GROUP_VALUES_SQL = f"""WITH {RATINGS_SQL}
 SELECT item_id, list(rating ORDER BY rating) AS ratings FROM ratings GROUP BY item_id"""
 
+LIST_MEANS_SQL = f"""WITH {RATINGS_SQL}
+SELECT item_id AS key, avg(rating) AS value FROM ratings GROUP BY item_id"""
+
 MEAN_BY_KEY_SQL = f"""WITH {RATINGS_SQL}
 SELECT item_id, avg(rating) AS avg_rating FROM ratings GROUP BY item_id"""
 

@@ -5,10 +5,10 @@ from linecraft.sources.records import (
     scan_activity, scan_catalog, scan_ratings,
 )
 from linecraft.sources.sinks import sink_foreach, write_tuple_text
-from linecraft.sources.text import read_text_lines, text_lines
+from linecraft.sources.text import read_text_lines, source_collection, text_lines
 
 __all__ = [
     "Scan", "classify_activity", "classify_catalog", "classify_ratings",
     "read_text_lines", "scan_activity", "scan_catalog", "scan_ratings",
-    "sink_foreach", "text_lines", "write_tuple_text",
+    "sink_foreach", "source_collection", "text_lines", "write_tuple_text",
 ]

@@ -22,6 +22,14 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def source_collection(spark: SparkSession, values: list, schema) -> DataFrame:
+    """Distribute a local list of rows (duplicates kept) under an explicit schema.
+
+    For small parameter tables built on the driver, such as lookup lists.
+    """
+    return spark.createDataFrame(values, schema)
+
+
 def text_lines(lines: DataFrame, col: str = "line") -> DataFrame:
     """Normalise already-loaded lines: drop one trailing CR, keep everything else."""
     return lines.select(strip_cr(F.col(col)).alias("line"))

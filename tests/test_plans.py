@@ -64,6 +64,9 @@ QUERIES_WITH_SQL = [
     (ratings.ratings_by_month_query, ratings.RATINGS_BY_MONTH_SQL),
     (ratings.late_ratings_query, ratings.LATE_RATINGS_SQL),
     (activity.repeated_reports_query, activity.REPEATED_REPORTS_SQL),
+    (catalog.key_by_query, catalog.KEY_BY_SQL),
+    (catalog.swap_pair_query, catalog.SWAP_PAIR_SQL),
+    (ratings.list_means_query, ratings.LIST_MEANS_SQL),
 ]
 
 

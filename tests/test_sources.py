@@ -61,3 +61,9 @@ def test_tuple_text_sink_refuses_existing_folder(spark, scratch):
     with pytest.raises(Exception):
         write_tuple_text(df, ["tag"], ["n"], out)
     assert [r.value for r in spark.read.text(out).collect()] == ["(a,(b),2)"]
+
+
+def test_source_collection_keeps_duplicates(spark):
+    from linecraft.sources import source_collection
+    df = source_collection(spark, [(1,), (2,), (3,), (3,)], "v long")
+    assert sorted(r.v for r in df.collect()) == [1, 2, 3, 3]
