@@ -27,7 +27,7 @@ def udf_scalar(fn: Callable, return_type) -> Callable[..., Column]:
 
 
 def udtf_flatmap(df: DataFrame, col: str, fn: Callable[[object], Iterable],
-                 out: str = "value", out_type: str = "string") -> DataFrame:
+                 out: str = "value", out_type: str | T.DataType = "string") -> DataFrame:
     """One output row per element that ``fn`` returns for each input value.
 
     ``fn`` returning nothing (or ``None``) gives no rows for that input.
@@ -36,8 +36,8 @@ def udtf_flatmap(df: DataFrame, col: str, fn: Callable[[object], Iterable],
         result = fn(value)
         return [] if result is None else list(result)
 
-    expander = F.udf(expand, T.ArrayType(T.StringType()) if out_type == "string"
-                     else T.ArrayType(T._parse_datatype_string(out_type)), useArrow=True)
+    element = T.DataType.fromDDL(out_type) if isinstance(out_type, str) else out_type
+    expander = F.udf(expand, T.ArrayType(element), useArrow=True)
     return df.select(F.explode(expander(F.col(col))).alias(out))
 
 
@@ -117,7 +117,7 @@ def udaf_aggregate(df: DataFrame, col: str, zero, add: Callable, merge: Callable
     Without keys the result is exactly one row, also for empty input.
     """
     if isinstance(result_schema, str):
-        result_schema = T._parse_datatype_string(result_schema)
+        result_schema = T.DataType.fromDDL(result_schema)
     data, key_cols = _keyed(df, keys, col)
     partial = data.mapInPandas(
         _partial_fold(key_cols, col, lambda v: add(copy.deepcopy(zero), v), add),
