@@ -334,8 +334,12 @@ def rating_times(lines: DataFrame) -> DataFrame:
     seconds = F.when(enough, parse_integer(fields[3]))
     # Years 1 to 9999 only; other values are not rating times.
     seconds = F.when(seconds.between(-62135596800, 253402300799), seconds)
+    # The UTC calendar day comes from whole days since the epoch, so it does not
+    # depend on the session time zone.
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int"))
     with_time = annotated.select("file_name", "arrived_at", "item_id", "rating", "valid",
-                                 F.timestamp_seconds(seconds).alias("rated_at"))
+                                 F.timestamp_seconds(seconds).alias("rated_at"),
+                                 day.alias("rated_day"))
     packed = F.inline(F.array(F.struct(*[F.col(c) for c in with_time.columns])))
     return with_time.select(packed).filter("valid").drop("valid")
 
@@ -343,7 +347,7 @@ def rating_times(lines: DataFrame) -> DataFrame:
 def ratings_by_month(lines: DataFrame) -> DataFrame:
     """Number and mean of valid ratings per calendar month (UTC) of the rating time."""
     timed = rating_times(lines).filter(F.col("rated_at").isNotNull())
-    month = F.date_trunc("month", F.col("rated_at")).cast("date").alias("month")
+    month = F.trunc(F.col("rated_day"), "month").alias("month")
     return timed.groupBy(month).agg(F.count(F.lit(1)).alias("n"),
                                     F.avg("rating").alias("avg_rating"))
 
@@ -352,7 +356,7 @@ def late_ratings(lines: DataFrame, days: int = 30) -> DataFrame:
     """Per ratings file: valid ratings, and those made more than ``days`` before arrival."""
     timed = rating_times(lines)
     late = F.col("rated_at") < F.col("arrived_at") - F.expr(f"INTERVAL {int(days)} DAYS")
-    return timed.groupBy("file_name").agg(
+    return timed.drop("rated_day").groupBy("file_name").agg(
         F.count(F.lit(1)).alias("ratings"),
         F.count(F.when(late, 1)).alias("late"))
 
