@@ -7,6 +7,8 @@ matter how skewed the key is.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,4 +43,6 @@ def heavy_hitters(counts: DataFrame, key: str, n: str = "n",
     total is a scalar subquery over it, so no row leaves the executors.
     """
     total = counts.select(F.sum(n)).scalar()
-    return counts.filter(F.col(n) >= F.lit(support) * total).select(key, n)
+    # Decimal arithmetic keeps the threshold exact (0.01 is not a binary fraction).
+    threshold = F.lit(Decimal(str(support))) * total.cast("decimal(38,0)")
+    return counts.filter(F.col(n).cast("decimal(38,0)") >= threshold).select(key, n)

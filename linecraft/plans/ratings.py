@@ -17,7 +17,7 @@ from linecraft.functions.text import leading_fields, split_fields, strip_cr
 from linecraft.operators.keyed import group_values, join_inner, mean_by_key
 from linecraft.operators.order import top_k
 from linecraft.operators.rows import filter_contains, key_by, map_values
-from linecraft.operators.sketches import approx_distinct, approx_median
+from linecraft.operators.sketches import approx_median
 from linecraft.operators.user import udaf_aggregate
 from linecraft.plans.record_sql import CATALOG_SQL, RATINGS_SQL, RECORD_TAGS_SQL
 from linecraft.plans.tables import load
@@ -116,10 +116,18 @@ def approx_rating_median(ratings: DataFrame, accuracy: int = 1000) -> DataFrame:
     return approx_median(ratings, "item_id", "rating", accuracy)
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct users per item (HyperLogLog++)."""
-    return approx_distinct(ratings.filter(F.col("user_id").isNotNull()), "user_id",
-                           keys=["item_id"], rsd=rsd, out="raters")
+def approx_distinct_raters(ratings: DataFrame) -> DataFrame:
+    """Number of distinct users per item.
+
+    Counted exactly: items with few raters must come out exact (one register
+    collision in a HyperLogLog sketch is already a 5% error for an item with
+    fewer than 20 raters). Distinct ``(item, user)`` pairs are combined in each
+    task before the shuffle, and hash-partitioning on the pair spreads the hot
+    item's users over all reducers; a second combined count per item follows.
+    """
+    pairs = (ratings.filter(F.col("user_id").isNotNull())
+             .select("item_id", "user_id").distinct())
+    return pairs.groupBy("item_id").agg(F.count(F.lit(1)).alias("raters"))
 
 
 def mean_of_all_ratings(ratings: DataFrame) -> DataFrame:
