@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linecraft.functions.text import strip_cr
 from linecraft.operators.keyed import count_by_key
 from linecraft.operators.order import top_k
 from linecraft.operators.rows import flatmap_tokens
