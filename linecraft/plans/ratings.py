@@ -332,12 +332,14 @@ WHERE item_id NOT IN (SELECT item_id FROM catalog) GROUP BY item_id"""
 
 # --- rating activity over time ----------------------------------------------
 
-def rating_times(lines: DataFrame) -> DataFrame:
+def rating_times(lines: DataFrame, keep=("file_name", "arrived_at")) -> DataFrame:
     """Valid ratings with the time field (field 3, epoch seconds) as a timestamp.
 
-    Lines whose time field is missing or not an integer keep a NULL time.
+    Columns: ``keep``, ``user_id``, ``item_id``, ``rating``, ``rated_at`` and
+    ``rated_day`` (the UTC calendar day). Lines whose time field is missing or
+    not an integer keep a NULL time.
     """
-    annotated = classify_ratings(lines, keep=("file_name", "arrived_at"))
+    annotated = classify_ratings(lines, keep=tuple(keep))
     enough, fields = leading_fields(strip_cr(F.col("line")), "::", 4)
     seconds = F.when(enough, parse_integer(fields[3]))
     # Years 1 to 9999 only; other values are not rating times.
@@ -345,7 +347,7 @@ def rating_times(lines: DataFrame) -> DataFrame:
     # The UTC calendar day comes from whole days since the epoch, so it does not
     # depend on the session time zone.
     day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int"))
-    with_time = annotated.select("file_name", "arrived_at", "item_id", "rating", "valid",
+    with_time = annotated.select(*keep, "user_id", "item_id", "rating", "valid",
                                  F.timestamp_seconds(seconds).alias("rated_at"),
                                  day.alias("rated_day"))
     packed = F.inline(F.array(F.struct(*[F.col(c) for c in with_time.columns])))
@@ -369,6 +371,27 @@ def late_ratings(lines: DataFrame, days: int = 30) -> DataFrame:
         F.count(F.when(late, 1)).alias("late"))
 
 
+def rating_changes(lines: DataFrame) -> DataFrame:
+    """Users who rated one item more than once: first and last rating by rating time.
+
+    Ratings need an integer user and a valid time; equal times are ordered by
+    rating value, so the answer does not depend on input order.
+    """
+    timed = rating_times(lines, keep=()).filter(
+        F.col("user_id").isNotNull() & F.col("rated_at").isNotNull())
+    return (timed.groupBy("user_id", "item_id")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.min(F.struct("rated_at", "rating")).alias("_first"),
+                 F.max(F.struct("rated_at", "rating")).alias("_last"))
+            .filter(F.col("n") > 1)
+            .select("user_id", "item_id", "n", F.col("_first.rating").alias("first_rating"),
+                    F.col("_last.rating").alias("last_rating")))
+
+
+def rating_changes_query(spark: SparkSession, folder: str) -> DataFrame:
+    return rating_changes(load(spark, folder, "rating_lines"))
+
+
 def ratings_by_month_query(spark: SparkSession, folder: str) -> DataFrame:
     return ratings_by_month(load(spark, folder, "rating_lines"))
 
@@ -397,3 +420,11 @@ timed AS (SELECT r.file_name, {_epoch_sql()} AS rated_at, l.arrived_at
 SELECT file_name, count(*) AS ratings,
        count(*) FILTER (WHERE rated_at < arrived_at - INTERVAL 30 DAY) AS late
 FROM timed GROUP BY file_name"""
+
+RATING_CHANGES_SQL = f"""WITH {RATINGS_SQL},
+timed AS (SELECT user_id, item_id, rating, {_epoch_sql()} AS rated_at FROM ratings
+          WHERE user_id IS NOT NULL)
+SELECT user_id, item_id, count(*) AS n,
+       min({{'t': rated_at, 'r': rating}}).r AS first_rating,
+       max({{'t': rated_at, 'r': rating}}).r AS last_rating
+FROM timed WHERE rated_at IS NOT NULL GROUP BY user_id, item_id HAVING count(*) > 1"""

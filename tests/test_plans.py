@@ -67,6 +67,7 @@ QUERIES_WITH_SQL = [
     (catalog.key_by_query, catalog.KEY_BY_SQL),
     (catalog.swap_pair_query, catalog.SWAP_PAIR_SQL),
     (ratings.list_means_query, ratings.LIST_MEANS_SQL),
+    (ratings.rating_changes_query, ratings.RATING_CHANGES_SQL),
 ]
 
 
