@@ -169,3 +169,13 @@ def test_pipelines_stay_in_the_jvm(spark, small_folder):
         assert "Python" not in plan and "ArrowEval" not in plan
     plan = ratings.top_rated_query(spark, small_folder)._jdf.queryExecution().executedPlan()
     assert "TakeOrderedAndProject" in plan.toString()
+
+
+def test_record_parse_is_not_pushed_into_the_scan(spark, small_folder):
+    # The validity filter must run on parsed values: if it were pushed into the
+    # scan, the whole split and parse would be evaluated twice per line.
+    plan = ratings.scan_ratings_query(spark, small_folder)._jdf.queryExecution() \
+        .executedPlan().toString()
+    scan_lines = [x for x in plan.splitlines() if "FileScan" in x or "Scan parquet" in x]
+    assert scan_lines and not any("split(" in x for x in scan_lines)
+    assert "Generate inline" in plan
