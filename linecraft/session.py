@@ -8,6 +8,8 @@ so that every executor can reach them and lost executors do not lose them.
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,14 +48,17 @@ def build_session(master: str | None = None, app_name: str = "linecraft",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session has none: a machine-local fallback would break on
-    a cluster, so callers must configure one.
+    A session on one machine that has none gets a new temporary folder. On a
+    cluster that would break, so there the setting is required.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if root:
             spark.sparkContext.setCheckpointDir(root)
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="linecraft-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     return root
