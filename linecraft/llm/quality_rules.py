@@ -136,7 +136,7 @@ def word_distance(words: np.ndarray, reference: np.ndarray) -> np.ndarray:
 
 def language_references(docs: DataFrame, text: str = "text", lang: str = "lang",
                         limits: QualityLimits = QualityLimits()) -> dict[str, tuple]:
-    """Each language's histograms over the whole corpus.
+    """Each language's mean histograms over the whole corpus.
 
     Tasks send one row of totals per language; the driver receives as many rows
     as there are language codes. Texts without a code add to none.
@@ -149,7 +149,10 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang",
         for batch in batches:
             for a, b in text_slices(batch.column(1)):
                 block = TextBlock(batch.column(1).slice(a, b - a))
-                counts = np.hstack(histograms(block, vocabulary))
+                # Every text weighs the same, in millionths, so that long junk can't
+                # bend a reference and sums don't depend on their order.
+                counts = np.hstack([np.rint(1e6 * h / np.maximum(h.sum(1, keepdims=True), 1))
+                                    for h in histograms(block, vocabulary)]).astype(np.int64)
                 codes = np.array(batch.column(0).slice(a, b - a).to_pylist(), object)
                 usable = block.n_words >= limits.min_words
                 for code in set(codes[usable]) - {None}:
