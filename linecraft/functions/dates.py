@@ -10,9 +10,6 @@ from linecraft.functions.numbers import parse_integer
 # Three-letter weekday labels in ISO order, Monday (1) to Sunday (7).
 WEEKDAY_LABELS = ["MON", "TUE", "WED", "THU", "FRI", "SAT", "SUN"]
 
-# Years a Spark DATE can hold comfortably; outside this the text is rejected.
-_MAX_ABS_YEAR = 200000
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -21,21 +18,19 @@ def _col(c) -> Column:
 def parse_mdy_date(c) -> Column:
     """``M/D/Y`` text (padding optional, year as written) to a DATE, else NULL.
 
-    Parts beyond the third are ignored. The calendar is checked before
-    ``make_date`` is called, so impossible dates give NULL instead of an error.
+    Parts beyond the third are ignored. Every date that a DATE can hold is
+    accepted; impossible ones give NULL.
     """
     parts = F.split(_col(c), "/", -1)
-    n = F.size(parts)
     m = parse_integer(F.get(parts, 0))
     d = parse_integer(F.get(parts, 1))
     y = parse_integer(F.get(parts, 2))
-    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
-    month_days = (F.when(m == 2, F.when(leap, 29).otherwise(28))
-                  .when(m.isin(4, 6, 9, 11), 30)
-                  .otherwise(31))
-    valid = ((n >= 3) & m.between(1, 12) & (d >= 1) & (d <= month_days)
-             & y.between(-_MAX_ABS_YEAR, _MAX_ABS_YEAR))
-    return F.when(valid, F.make_date(y.cast("int"), m.cast("int"), d.cast("int")))
+    # DATE ends within year 5,881,580 on either side of year 0.
+    size = F.when(y.between(-9999999, 9999999), F.abs(y)).cast("string")
+    year = F.concat(F.when(y < 0, "-").otherwise(""),
+                    F.when(F.length(size) < 4, F.lpad(size, 4, "0")).otherwise(size))
+    two = [F.when(p.between(1, 31), F.lpad(p.cast("string"), 2, "0")) for p in (m, d)]
+    return F.concat(year, F.lit("-"), two[0], F.lit("-"), two[1]).try_cast("date")
 
 
 def iso_weekday(c) -> Column:

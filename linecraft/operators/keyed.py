@@ -42,7 +42,7 @@ def aggregate_mean(df: DataFrame, col: str = "v") -> DataFrame:
     """Global sum, count and mean of the non-NULL values in one pass."""
     v = F.col(col).cast("bigint")
     return df.agg(F.sum(v).alias("total"), F.count(v).alias("n"),
-                  F.avg(v).alias("mean"))
+                  F.try_divide(F.sum(v), F.count(v)).alias("mean"))
 
 
 def count_by_key(df: DataFrame, keys, out: str = "n") -> DataFrame:

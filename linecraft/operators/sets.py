@@ -18,8 +18,11 @@ def union_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def intersect_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Distinct rows present on both sides; NULL matches NULL."""
-    return left.intersect(right)
+    """Distinct rows present on both sides; NULL matches NULL.
+
+    Duplicates go before the rows meet, so a frequent row costs one per task.
+    """
+    return left.distinct().intersect(right.distinct())
 
 
 def subtract_rows(left: DataFrame, right: DataFrame) -> DataFrame:

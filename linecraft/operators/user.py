@@ -2,9 +2,9 @@
 
 Scalar and row-expanding functions run as Arrow-batched Python UDFs. User
 aggregates run in two phases so that no key's rows ever meet in one task:
-each input partition folds its own rows per key (``mapInPandas``), then the
+each input partition folds its own rows per key (``mapInArrow``), then the
 partial results, at most one per key and partition, are merged per key
-(``groupBy().applyInPandas``). Results therefore do not depend on how the
+(``groupBy().applyInArrow``). Results therefore do not depend on how the
 input is partitioned, as long as the user's functions are associative and
 commutative.
 """
@@ -14,8 +14,9 @@ from __future__ import annotations
 import copy
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,27 +52,45 @@ def _keyed(df: DataFrame, keys: Sequence[str], col: str) -> tuple[DataFrame, lis
 
 
 def _partial_fold(key_cols: list[str], col: str, start, step) -> Callable:
-    """mapInPandas body: fold every key's values within one partition."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """mapInArrow body: fold every key's values within one partition.
+
+    Arrow values keep NULL, NaN and large integers apart.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         accs: dict = {}
+        keys: dict = {}
+        types = None
         for batch in batches:
-            batch = batch[batch[col].notna()]
-            for key, values in batch.groupby(key_cols, sort=False, dropna=False)[col]:
-                key = key if isinstance(key, tuple) else (key,)
-                acc = accs.get(key, _MISSING)
-                for v in values.tolist():
-                    acc = start(v) if acc is _MISSING else step(acc, v)
-                accs[key] = acc
-        rows = [(*key, pickle.dumps(acc)) for key, acc in accs.items()]
-        yield pd.DataFrame(rows, columns=[*key_cols, "_acc"])
+            types = [batch.schema.field(k).type for k in key_cols]
+            columns = [batch.column(batch.schema.get_field_index(k)).to_pylist() for k in key_cols]
+            values = batch.column(batch.schema.get_field_index(col)).to_pylist()
+            for *key, v in zip(*columns, values):
+                if v is None:
+                    continue
+                # NaN differs from itself, yet is one key.
+                own = tuple("NaN" if k != k else (k,) for k in key)
+                if own in accs:
+                    accs[own] = step(accs[own], v)
+                else:
+                    accs[own], keys[own] = start(v), key
+        if accs:
+            yield pa.RecordBatch.from_arrays(
+                [*[pa.array(c, t) for c, t in zip(zip(*keys.values()), types)],
+                 pa.array([pickle.dumps(a) for a in accs.values()], pa.binary())],
+                names=[*key_cols, "_acc"])
     return run
 
 
-class _Missing:
-    pass
-
+def _merge_partials(key_cols: list[str], schema: T.StructType, merge) -> Callable:
+    """applyInArrow body: one row per key from ``merge(partials)``, a tuple of values."""
+    from pyspark.sql.pandas.types import to_arrow_schema
+    arrow = to_arrow_schema(schema)
 
-_MISSING = _Missing()
+    def run(table: pa.Table) -> pa.Table:
+        row = [*[table[k][0].as_py() for k in key_cols],
+               *merge([pickle.loads(x.as_py()) for x in table["_acc"]])]
+        return pa.table([pa.array([v], f.type) for v, f in zip(row, arrow)], schema=arrow)
+    return run
 
 
 def _partial_schema(df: DataFrame, key_cols: list[str]) -> T.StructType:
@@ -89,20 +108,13 @@ def udaf_reduce(df: DataFrame, col: str, fn: Callable, keys: Sequence[str] = (),
     out = out or col
     data, key_cols = _keyed(df, keys, col)
     value_type = data.schema[col].dataType
-    partial = data.mapInPandas(_partial_fold(key_cols, col, lambda v: v, fn),
+    partial = data.mapInArrow(_partial_fold(key_cols, col, lambda v: v, fn),
                                _partial_schema(data, key_cols))
     result_schema = T.StructType([*[data.schema[k] for k in key_cols],
                                   T.StructField(out, value_type)])
 
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = _MISSING
-        for blob in pdf["_acc"].tolist():
-            v = pickle.loads(blob)
-            acc = v if acc is _MISSING else fn(acc, v)
-        return pd.DataFrame([[*pdf[key_cols].iloc[0].tolist(), acc]],
-                            columns=[*key_cols, out])
-
-    merged = partial.groupBy(*key_cols).applyInPandas(merge, result_schema)
+    merged = partial.groupBy(*key_cols).applyInArrow(
+        _merge_partials(key_cols, result_schema, lambda accs: (reduce(fn, accs),)), result_schema)
     return merged.drop(_KEY) if not keys else merged
 
 
@@ -119,7 +131,7 @@ def udaf_aggregate(df: DataFrame, col: str, zero, add: Callable, merge: Callable
     if isinstance(result_schema, str):
         result_schema = T.DataType.fromDDL(result_schema)
     data, key_cols = _keyed(df, keys, col)
-    partial = data.mapInPandas(
+    partial = data.mapInArrow(
         _partial_fold(key_cols, col, lambda v: add(copy.deepcopy(zero), v), add),
         _partial_schema(data, key_cols))
     if not keys:
@@ -129,12 +141,7 @@ def udaf_aggregate(df: DataFrame, col: str, zero, add: Callable, merge: Callable
         partial = partial.unionByName(seed)
     out_schema = T.StructType([*[data.schema[k] for k in key_cols], *result_schema.fields])
 
-    def combine(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = copy.deepcopy(zero)
-        for blob in pdf["_acc"].tolist():
-            acc = merge(acc, pickle.loads(blob))
-        row = [*pdf[key_cols].iloc[0].tolist(), *finish(acc)]
-        return pd.DataFrame([row], columns=[f.name for f in out_schema.fields])
-
-    merged = partial.groupBy(*key_cols).applyInPandas(combine, out_schema)
+    merged = partial.groupBy(*key_cols).applyInArrow(
+        _merge_partials(key_cols, out_schema,
+                        lambda accs: finish(reduce(merge, accs, copy.deepcopy(zero)))), out_schema)
     return merged.drop(_KEY) if not keys else merged

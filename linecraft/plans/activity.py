@@ -13,7 +13,7 @@ from linecraft.operators.order import top_k
 from linecraft.operators.user import udaf_reduce
 from linecraft.plans.record_sql import TRIPS_SQL
 from linecraft.plans.tables import load
-from linecraft.sources.records import scan_activity
+from linecraft.sources.records import load_to_new_folder, scan_activity, set_aside
 from linecraft.sources.sinks import write_tuple_text
 from linecraft.sources.text import read_text_lines
 
@@ -65,13 +65,15 @@ def trips_by_user_sum(activity: DataFrame) -> DataFrame:
                        keys=["base"])
 
 
-def run_weekday_rollup(spark: SparkSession, input_path: str, output_path: str) -> None:
+def run_weekday_rollup(spark: SparkSession, input_path: str, output_path: str,
+                       quarantine: str | None = None) -> None:
     """Read activity text, total per base and weekday, write ``(base/DAY,v/t)`` lines.
 
-    Invalid lines are set aside. Fails, leaving it unchanged, if ``output_path`` exists.
+    Invalid lines go to the new folder ``quarantine`` if it is given. Fails, leaving it unchanged, if ``output_path`` exists.
     """
-    activity = scan_activity(read_text_lines(spark, input_path)).records
-    write_tuple_text(weekday_rollup(activity), ["base", "weekday"], ["vehicles", "trips"],
+    scan = scan_activity(read_text_lines(spark, input_path))
+    set_aside(scan, quarantine)
+    write_tuple_text(weekday_rollup(scan.records), ["base", "weekday"], ["vehicles", "trips"],
                      output_path)
 
 
@@ -82,7 +84,8 @@ def _activity(spark, folder):
 
 
 def scan_activity_query(spark: SparkSession, folder: str) -> DataFrame:
-    return _activity(spark, folder)
+    """Load all lines: valid ones as a typed table, which is returned, the others as quarantine."""
+    return load_to_new_folder(scan_activity(load(spark, folder, "trip_lines")), "scan_activity")
 
 
 def parse_date_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,9 +6,7 @@ word; stray labels (other case, trailing spaces) belong to neither.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +18,7 @@ from linecraft.operators.sets import (
 )
 from linecraft.operators.user import udf_scalar
 from linecraft.plans.tables import load
-from linecraft.session import fresh_dir
+from linecraft.sources.sinks import sink_foreach
 
 
 def bag_order():
@@ -51,26 +49,20 @@ def user_filter_map(bags: DataFrame) -> DataFrame:
     return present.filter(keep(F.col("v"))).select("bag", bump(F.col("v")).alias("v"))
 
 
-def write_rows_per_task(df: DataFrame, folder: str) -> None:
-    """Side effect per row on the executors: append each row to its task's file.
+def tally_rows(bags: DataFrame) -> tuple[int, int]:
+    """Rows and their sum, counted by a side effect: every row adds to two accumulators.
 
-    A task writes ``part-<partition>`` and replaces it if the task is retried,
-    so every row appears once even when executors are lost. ``folder`` must be
-    a POSIX path (or ``file:`` URI) mounted on every executor.
+    Spark adds up a task's part once, when the task succeeds.
     """
-    folder = folder[len("file:"):] if folder.startswith("file:") else folder
+    context = bags.sparkSession.sparkContext
+    rows, total = context.accumulator(0), context.accumulator(0)
 
-    def effect_partition(rows):
-        from pyspark import TaskContext
-        part = TaskContext.get().partitionId()
-        os.makedirs(folder, exist_ok=True)
-        tmp = os.path.join(folder, f".part-{part:05d}.{TaskContext.get().attemptNumber()}")
-        with open(tmp, "w", encoding="utf-8") as out:
-            for row in rows:
-                out.write(f"{row.bag}\t{'' if row.v is None else row.v}\n")
-        os.replace(tmp, os.path.join(folder, f"part-{part:05d}"))
+    def effect(row: Row) -> None:
+        rows.add(1)
+        total.add(row.v or 0)
 
-    df.foreachPartition(effect_partition)
+    sink_foreach(bags, effect)
+    return rows.value, total.value
 
 
 # --- queries over the stored tables -----------------------------------------
@@ -136,14 +128,8 @@ def user_filter_map_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def foreach_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the per-row side effect over the whole bag table and read its output."""
-    out = fresh_dir(spark, "foreach_rows")
-    write_rows_per_task(_bags(spark, folder), out)
-    text = spark.read.option("lineSep", "\n").text(os.path.join(out, "part-*"))
-    parts = F.split(F.col("value"), "\t", 2)
-    return text.select(F.get(parts, 0).alias("bag"),
-                       F.when(F.get(parts, 1) != "", F.get(parts, 1).cast("bigint")).alias("v"))
-
+    """Run a side effect on every row of the bag table and return what it tallied."""
+    return spark.createDataFrame([tally_rows(_bags(spark, folder))], "n bigint, total bigint")
 
 
 # --- the same results stated in DuckDB SQL, for tests -----------------------
@@ -169,4 +155,4 @@ INTERSECT_DISTINCT_SQL = _SIDES + "SELECT v FROM lhs INTERSECT SELECT v FROM rhs
 SUBTRACT_ROWS_SQL = _SIDES + """SELECT v FROM lhs
 WHERE NOT EXISTS (SELECT 1 FROM rhs WHERE rhs.v IS NOT DISTINCT FROM lhs.v)"""
 USER_FILTER_MAP_SQL = "SELECT bag, v + 1 AS v FROM number_bags WHERE v <> 1"
-FOREACH_SQL = "SELECT bag, v FROM number_bags"
+FOREACH_SQL = "SELECT count(*) AS n, sum(v)::BIGINT AS total FROM number_bags"

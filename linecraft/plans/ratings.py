@@ -21,7 +21,9 @@ from linecraft.operators.sketches import approx_median
 from linecraft.operators.user import udaf_aggregate
 from linecraft.plans.record_sql import CATALOG_SQL, RATINGS_SQL, RECORD_TAGS_SQL
 from linecraft.plans.tables import load
-from linecraft.sources.records import classify_ratings, scan_catalog, scan_ratings
+from linecraft.sources.records import (
+    classify_ratings, load_to_new_folder, scan_catalog, scan_ratings, set_aside,
+)
 from linecraft.sources.text import read_text_lines
 
 
@@ -117,17 +119,13 @@ def approx_rating_median(ratings: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 
 def approx_distinct_raters(ratings: DataFrame) -> DataFrame:
-    """Number of distinct users per item.
+    """Estimated number of distinct users per item.
 
-    Counted exactly: items with few raters must come out exact (one register
-    collision in a HyperLogLog sketch is already a 5% error for an item with
-    fewer than 20 raters). Distinct ``(item, user)`` pairs are combined in each
-    task before the shuffle, and hash-partitioning on the pair spreads the hot
-    item's users over all reducers; a second combined count per item follows.
+    Each task sends one sketch per item, however many users it has. With 2^14
+    registers the standard error is 0.8%, and small counts are exact.
     """
-    pairs = (ratings.filter(F.col("user_id").isNotNull())
-             .select("item_id", "user_id").distinct())
-    return pairs.groupBy("item_id").agg(F.count(F.lit(1)).alias("raters"))
+    return ratings.filter(F.col("user_id").isNotNull()).groupBy("item_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", 14)).alias("raters"))
 
 
 def mean_of_all_ratings(ratings: DataFrame) -> DataFrame:
@@ -158,14 +156,18 @@ def parse_rating_fields(lines: DataFrame) -> DataFrame:
 # --- entry points over text files -------------------------------------------
 
 def run_top_rated(spark: SparkSession, catalog_path: str, ratings_path: str,
-                  k: int = 10, tag: str = "Fantasy") -> list[str]:
+                  k: int = 10, tag: str = "Fantasy", quarantine: str | None = None) -> list[str]:
     """Read both text inputs, rank titles and return ``(title,avg_rating)`` lines.
 
-    At most k lines come back to the caller, in rank order.
+    At most k lines come back to the caller, in rank order. Invalid lines of both
+    inputs go to new folders under ``quarantine`` if it is given.
     """
-    catalog = scan_catalog(read_text_lines(spark, catalog_path)).records
-    ratings = scan_ratings(read_text_lines(spark, ratings_path)).records
-    ranked = top_rated(catalog, ratings, tag, k)
+    catalog = scan_catalog(read_text_lines(spark, catalog_path))
+    ratings = scan_ratings(read_text_lines(spark, ratings_path))
+    if quarantine:
+        set_aside(catalog, f"{quarantine}/catalog")
+        set_aside(ratings, f"{quarantine}/ratings")
+    ranked = top_rated(catalog.records, ratings.records, tag, k)
     lines = ranked.select(
         "rank", F.concat(F.lit("("), F.col("title"), F.lit(","),
                          F.col("avg_rating").cast("string"), F.lit(")")).alias("line"))
@@ -183,7 +185,8 @@ def _ratings(spark, folder, with_user=False):
 
 
 def scan_ratings_query(spark: SparkSession, folder: str) -> DataFrame:
-    return _ratings(spark, folder)
+    """Load all lines: valid ones as a typed table, which is returned, the others as quarantine."""
+    return load_to_new_folder(scan_ratings(load(spark, folder, "rating_lines")), "scan_ratings")
 
 
 def parse_number_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,12 +202,14 @@ def group_values_query(spark: SparkSession, folder: str) -> DataFrame:
     return group_values(_ratings(spark, folder), "item_id", "rating", out="ratings")
 
 
-def list_means_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Each item's collected ratings turned into their mean by ``map_values``."""
-    lists = key_by(group_values(_ratings(spark, folder), "item_id", "rating"),
-                   "item_id", "values")
-    return map_values(lists, lambda arr: F.aggregate(arr, F.lit(0.0), lambda a, x: a + x)
-                      / F.size(arr))
+def tag_counts_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each catalog record's tags turned into their number by ``map_values``."""
+    return map_values(key_by(_catalog(spark, folder), "item_id", "tags"),
+                      lambda tags: F.size(split_fields(tags, "|")))
+
+
+def tag_trends_query(spark: SparkSession, folder: str) -> DataFrame:
+    return tag_trends(_catalog(spark, folder), load(spark, folder, "rating_lines"))
 
 
 def mean_by_key_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,8 +276,11 @@ SELECT c.item_id, c.title, r.rating FROM catalog c JOIN ratings r USING (item_id
 GROUP_VALUES_SQL = f"""WITH {RATINGS_SQL}
 SELECT item_id, list(rating ORDER BY rating) AS ratings FROM ratings GROUP BY item_id"""
 
-LIST_MEANS_SQL = f"""WITH {RATINGS_SQL}
-SELECT item_id AS key, avg(rating) AS value FROM ratings GROUP BY item_id"""
+TAG_COUNTS_SQL = f"""WITH {CATALOG_SQL}
+SELECT item_id AS key,
+       CASE WHEN tags <> '' AND rtrim(tags, '|') = '' THEN 0
+            ELSE len(string_split(rtrim(tags, '|'), '|')) END::INTEGER AS value
+FROM catalog"""
 
 MEAN_BY_KEY_SQL = f"""WITH {RATINGS_SQL}
 SELECT item_id, avg(rating) AS avg_rating FROM ratings GROUP BY item_id"""
@@ -342,8 +350,8 @@ def rating_times(lines: DataFrame, keep=("file_name", "arrived_at")) -> DataFram
     annotated = classify_ratings(lines, keep=tuple(keep))
     enough, fields = leading_fields(strip_cr(F.col("line")), "::", 4)
     seconds = F.when(enough, parse_integer(fields[3]))
-    # Years 1 to 9999 only; other values are not rating times.
-    seconds = F.when(seconds.between(-62135596800, 253402300799), seconds)
+    # What a TIMESTAMP can hold, as 64-bit microseconds.
+    seconds = F.when(seconds.between(-9223372036854, 9223372036854), seconds)
     # The UTC calendar day comes from whole days since the epoch, so it does not
     # depend on the session time zone.
     day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int"))
@@ -362,6 +370,24 @@ def ratings_by_month(lines: DataFrame) -> DataFrame:
                                     F.avg("rating").alias("avg_rating"))
 
 
+def tag_trends(catalog: DataFrame, lines: DataFrame) -> DataFrame:
+    """Number and mean of ratings per tag and calendar month (UTC) of the rating time.
+
+    A rating counts once for every catalog record of its item that carries the tag;
+    a tag repeated inside one record counts once. Ratings are totalled per item and
+    month before the tags are joined.
+    """
+    monthly = rating_times(lines, keep=()).filter(F.col("rated_at").isNotNull()) \
+        .groupBy("item_id", F.trunc("rated_day", "month").alias("month")) \
+        .agg(F.sum("rating").alias("total"), F.count(F.lit(1)).alias("ratings"))
+    tags = F.array_distinct(F.split("tags", r"\|", -1))
+    carried = catalog.select("item_id", F.explode(tags).alias("tag")).filter("tag != ''") \
+        .groupBy("item_id", "tag").agg(F.count(F.lit(1)).alias("records"))
+    n = F.sum(F.col("ratings") * F.col("records"))
+    return monthly.join(carried, "item_id").groupBy("tag", "month").agg(
+        n.alias("n"), (F.sum(F.col("total") * F.col("records")) / n).alias("avg_rating"))
+
+
 def late_ratings(lines: DataFrame, days: int = 30) -> DataFrame:
     """Per ratings file: valid ratings, and those made more than ``days`` before arrival."""
     timed = rating_times(lines)

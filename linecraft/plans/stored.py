@@ -1,11 +1,10 @@
 """Stored tables kept current by merging new input files into them.
 
-A stored table is a folder of versions (``version=1``, ``version=2``, ...);
-each merge reads the newest version, computes the next one and writes it as
-a new folder in a single job. A version is therefore either fully written or
-absent, readers never see a half-merged table, and two concurrent merges
-cannot both claim the same version (the second write finds the folder taken
-and fails).
+A stored table is a folder of versions (``version=1``, ``version=2``, ...). Each
+merge reads the newest version, computes the next one and writes it as a new
+folder. Spark puts a ``_SUCCESS`` marker there as its last step, and only marked
+versions count: readers never see half a version, and what a failed merge leaves
+behind is passed over by the next.
 """
 
 from __future__ import annotations
@@ -25,27 +24,36 @@ from linecraft.sources.records import scan_catalog
 VERSION = "version"
 
 
-def _latest_version(spark: SparkSession, store: str) -> int:
-    try:
-        versions = spark.read.parquet(store).select(F.max(VERSION)).first()[0]
-    except Exception as err:  # an empty or missing store has no versions yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return 0
-        raise
-    return int(versions or 0)
+def _versions(spark: SparkSession, store: str) -> dict[int, bool]:
+    """Version numbers taken in a store, and whether each is complete (from folder names only)."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(store)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return {}
+    found = {}
+    for entry in files.listStatus(path):
+        name = entry.getPath().getName()
+        if name.startswith(f"{VERSION}="):
+            found[int(name.partition("=")[2])] = files.exists(hadoop.Path(entry.getPath(), "_SUCCESS"))
+    return found
 
 
 def read_version(spark: SparkSession, store: str, schema: T.StructType) -> tuple[DataFrame, int]:
     """The newest version of a stored table (an empty frame if there is none)."""
-    version = _latest_version(spark, store)
+    version = max((v for v, complete in _versions(spark, store).items() if complete), default=0)
     if version == 0:
         return spark.createDataFrame([], schema), 0
-    table = spark.read.parquet(os.path.join(store, f"{VERSION}={version}"))
+    table = spark.read.schema(schema).parquet(os.path.join(store, f"{VERSION}={version}"))
     return table.select(*[f.name for f in schema.fields]), version
 
 
-def _write_version(df: DataFrame, store: str, version: int) -> None:
-    df.write.mode("errorifexists").parquet(os.path.join(store, f"{VERSION}={version}"))
+def _write_version(df: DataFrame, store: str) -> int:
+    """Write the next version. Of two merges at once, the second finds the folder taken and fails."""
+    version = max(_versions(df.sparkSession, store), default=0) + 1
+    df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true") \
+        .parquet(os.path.join(store, f"{VERSION}={version}"))
+    return version
 
 
 # --- word counts --------------------------------------------------------------
@@ -78,8 +86,7 @@ def merge_word_counts(spark: SparkSession, lines: DataFrame, store: str) -> int:
              .unionByName(files.select(F.lit(None).cast("string").alias("word"),
                                        F.lit(None).cast("bigint").alias("n"),
                                        "merged_file")))
-    _write_version(table, store, version + 1)
-    return version + 1
+    return _write_version(table, store)
 
 
 def stored_word_counts(spark: SparkSession, store: str) -> DataFrame:
@@ -92,35 +99,42 @@ def stored_word_counts(spark: SparkSession, store: str) -> DataFrame:
 CATALOG_STORE = T.StructType([
     T.StructField("item_id", T.LongType()), T.StructField("title", T.StringType()),
     T.StructField("tags", T.StringType()), T.StructField("file_name", T.StringType()),
-    T.StructField("arrived_at", T.TimestampType()),
+    T.StructField("arrived_at", T.TimestampType()), T.StructField("merged_file", T.StringType()),
 ])
 
 
 def merge_catalog(spark: SparkSession, lines: DataFrame, store: str, quarantine: str) -> int:
-    """Upsert the valid records of ``lines`` (file_name, arrived_at, line).
+    """Upsert the valid records of files not merged before; returns the newest version.
 
-    The winner per item is the record with the latest ``arrived_at``, then the
-    greatest file name, title and tags (binary order); picking a maximum is
-    order-free and idempotent, so files can be merged in any order or
-    grouping, and again, with the same result. Invalid lines are written to
-    ``quarantine``, replacing that file's earlier rejects.
+    ``lines`` holds ``file_name, arrived_at, line``; every row of a file belongs to
+    the same merge. The winner per item is the record with the latest ``arrived_at``,
+    then the greatest file name, title and tags (binary order), so files can be
+    merged in any order or grouping with the same result. Invalid lines go, with
+    their file name, to the merge's own folder under ``quarantine``.
     """
-    scan = scan_catalog(lines, keep=("file_name", "arrived_at"))
     current, version = read_version(spark, store, CATALOG_STORE)
-    candidates = current.unionByName(
-        scan.records.select("item_id", "title", "tags", "file_name", "arrived_at"))
+    merged = current.filter(F.col("merged_file").isNotNull()).select("merged_file")
+    new_lines = lines.join(merged, lines.file_name == merged.merged_file, "left_anti")
+    new_files = new_lines.select(F.col("file_name").alias("merged_file")).distinct()
+    if new_files.isEmpty():
+        return version
+    scan = scan_catalog(new_lines, keep=("file_name", "arrived_at"))
+    record = ["item_id", "title", "tags", "file_name", "arrived_at"]
+    candidates = current.filter(F.col("merged_file").isNull()).select(*record) \
+        .unionByName(scan.records.select(*record))
     best = F.max(F.struct("arrived_at", "file_name", "title", "tags")).alias("w")
     table = candidates.groupBy("item_id").agg(best).select(
         "item_id", "w.title", "w.tags", "w.file_name", "w.arrived_at")
-    _write_version(table, store, version + 1)
-    (scan.rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_name").parquet(quarantine))
-    return version + 1
+    # Rejects first: a merge that fails after them runs again and replaces them.
+    scan.rejects.write.mode("overwrite").parquet(os.path.join(quarantine, f"after={version}"))
+    return _write_version(
+        table.unionByName(merged.unionByName(new_files), allowMissingColumns=True)
+        .select(*CATALOG_STORE.fieldNames()), store)
 
 
 def stored_catalog(spark: SparkSession, store: str) -> DataFrame:
     current, _ = read_version(spark, store, CATALOG_STORE)
-    return current
+    return current.filter(F.col("merged_file").isNull()).drop("merged_file")
 
 
 # --- queries over the stored line tables ------------------------------------

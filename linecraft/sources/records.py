@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from linecraft.functions.dates import parse_mdy_date
 from linecraft.functions.numbers import parse_decimal, parse_integer
 from linecraft.functions.text import leading_fields, strip_cr
+from linecraft.session import fresh_dir
 
 
 class Scan(NamedTuple):
@@ -122,3 +123,26 @@ def scan_activity(lines: DataFrame, keep: Sequence[str] = ()) -> Scan:
     """Activity records ``base, day DATE, vehicles BIGINT, trips BIGINT`` plus rejects."""
     return _split(classify_activity(lines, _with_file(keep)),
                   ["base", "day", "vehicles", "trips"], keep)
+
+
+def set_aside(scan: Scan, quarantine: str | None) -> None:
+    """Write a scan's rejected lines, with their file name, to a new folder (none if not given)."""
+    if quarantine:
+        scan.rejects.write.mode("errorifexists").parquet(quarantine)
+
+
+def load_records(scan: Scan, table: str, quarantine: str) -> DataFrame:
+    """Write a scan's records and its rejected lines to two new folders; returns the table.
+
+    Every input line is in exactly one of them. Rejects keep their file name as an
+    ordinary column.
+    """
+    set_aside(scan, quarantine)
+    scan.records.write.mode("errorifexists").parquet(table)
+    return scan.records.sparkSession.read.schema(scan.records.schema).parquet(table)
+
+
+def load_to_new_folder(scan: Scan, purpose: str) -> DataFrame:
+    """``load_records`` into a fresh folder under the shared checkpoint folder."""
+    root = fresh_dir(scan.records.sparkSession, purpose)
+    return load_records(scan, f"{root}/table", f"{root}/quarantine")

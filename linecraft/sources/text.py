@@ -22,6 +22,21 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def stream_text_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Text files arriving under ``path`` as a stream of ``file_name, arrived_at, line``.
+
+    Lines follow the rules of ``read_text_lines``; ``arrived_at`` is the file's
+    modification time. ``files_per_batch`` bounds a micro-batch.
+    """
+    reader = spark.readStream.option("lineSep", "\n")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.text(path).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        strip_cr(F.col("value")).alias("line"))
+
+
 def source_collection(spark: SparkSession, values: list, schema) -> DataFrame:
     """Distribute a local list of rows (duplicates kept) under an explicit schema.
 

@@ -46,23 +46,18 @@ def fanout(df: DataFrame, n: int = 10, template: str = "Hello[%d] %s") -> DataFr
 
 FOLD_OUTPUT = "call_id long, message string"
 FOLD_STATE = ("seqs array<long>, names array<string>, end_seq long, "
-              "failed boolean, done boolean, last_ms long")
+              "failed boolean, done boolean")
 
 
-def _fold_step(greeting: str, retention_ms: int):
+def _fold_step(greeting: str):
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState):
         call_id = int(key[0])
-        if state.hasTimedOut:
-            state.remove()
-            return
         if state.exists:
-            seqs, names, end_seq, failed, done, last_ms = state.get
+            seqs, names, end_seq, failed, done = state.get
         else:
-            seqs, names, end_seq, failed, done, last_ms = [], [], None, False, False, 0
+            seqs, names, end_seq, failed, done = [], [], None, False, False
         buffered = dict(zip(list(seqs or []), list(names or [])))
         for pdf in batches:
-            if len(pdf):
-                last_ms = max(last_ms, int(pdf["arrived_at"].max().value // 1_000_000))
             if done:
                 continue
             for seq, name, is_end, is_error in zip(pdf["seq"], pdf["name"],
@@ -77,48 +72,29 @@ def _fold_step(greeting: str, retention_ms: int):
                     buffered[seq] = name if old is None else min(old, name)
                 else:
                     buffered.setdefault(seq, None)
-        expire = max(last_ms + retention_ms, state.getCurrentWatermarkMs() + 1)
-        if done:
-            state.update(([], [], end_seq, failed, True, last_ms))
-        elif failed:
+        if done or failed:
             # Keep only a tombstone, so late messages of the call are ignored.
-            state.update(([], [], end_seq, True, True, last_ms))
+            state.update(([], [], end_seq, failed, True))
         elif end_seq is not None and all(s in buffered for s in range(end_seq)):
             message = greeting + "".join(f" {buffered[s] or ''}! " for s in range(end_seq))
-            state.update(([], [], end_seq, False, True, last_ms))
-            state.setTimeoutTimestamp(expire)
+            state.update(([], [], end_seq, False, True))
             yield pd.DataFrame({"call_id": [call_id], "message": [message]})
-            return
         else:
-            state.update((list(buffered.keys()), list(buffered.values()), end_seq, False,
-                          False, last_ms))
-        state.setTimeoutTimestamp(expire)
+            state.update((list(buffered.keys()), list(buffered.values()), end_seq, False, False))
     return step
 
 
-def fold_calls(df: DataFrame, greeting: str = GREETING,
-               retention: str = "1 day") -> DataFrame:
+def fold_calls(df: DataFrame, greeting: str = GREETING) -> DataFrame:
     """One ``call_id, message`` row per completed call, emitted once.
 
     State per open call holds the names received so far, keyed by ``seq`` so
-    that re-deliveries count once. A completed or failed call keeps only a
-    tombstone, so late messages cannot re-open it. Every call's state is
-    dropped once the arrival-time watermark passes its last message by
-    ``retention``, which bounds state by the calls active in that window;
-    the watermark also sets how far out of arrival order input may be.
+    that re-deliveries count once; a call may pause for any time. A completed or
+    failed call keeps only a marker of a few bytes, for good, so that rows
+    delivered again however late can't re-open it. A null name counts as empty.
     """
-    retention_ms = _duration_ms(retention)
-    cols = (df.select("call_id", "seq", "name", "is_end", "is_error", "arrived_at")
-            .withWatermark("arrived_at", retention))
+    cols = df.select("call_id", "seq", "name", "is_end", "is_error")
     return cols.groupBy("call_id").applyInPandasWithState(
-        _fold_step(greeting, retention_ms), FOLD_OUTPUT, FOLD_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-
-
-def _duration_ms(text: str) -> int:
-    amount, unit = text.split()
-    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
-    return int(float(amount) * scale * 1000)
+        _fold_step(greeting), FOLD_OUTPUT, FOLD_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def start_replies(stream: DataFrame, path: str, checkpoint: str, trigger=None):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecraft.sources.records import classify_ratings
-from linecraft.streaming.sinks import BATCH, for_each_batch, write_batch
+from linecraft.streaming.sinks import for_each_batch, write_batch
 
 
 def start_ratings_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint: str,
@@ -33,4 +33,6 @@ def start_ratings_ingest(lines: DataFrame, table: str, quarantine: str, checkpoi
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop(BATCH)
+    """The ingested ratings; empty if no valid line has arrived."""
+    return spark.read.schema("file_name string, item_id bigint, rating double").parquet(table) \
+        .select("file_name", "item_id", "rating")

@@ -96,3 +96,9 @@ def test_format_tuple_has_no_escaping(spark):
     df = spark.createDataFrame([("a,(b)", "MON", 1, -2)], "k string, w string, v long, t long")
     row = df.select(format_tuple(["k", "w"], ["v", "t"]).alias("x")).first()
     assert row.x == "(a,(b)/MON,1/-2)"
+
+
+def test_dates_beyond_year_9999_are_kept(spark):
+    df = spark.createDataFrame([("1/1/200001",), ("12/31/-4",)], "s string")
+    got = [r.d for r in df.select(parse_mdy_date("s").cast("string").alias("d")).collect()]
+    assert got == ["+200001-01-01", "-0004-12-31"]

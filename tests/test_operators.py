@@ -141,3 +141,23 @@ def test_user_aggregates_ignore_partitioning(spark, rows, parts):
     assert len(mean) == 1
     total = sum(v for _, v in rows)
     assert mean[0].n == len(rows) and mean[0].total == float(total)
+
+
+def test_user_aggregates_keep_large_integers_next_to_nulls(spark):
+    big = 9007199254740993
+    df = spark.createDataFrame([(big, big), (None, 1), (big, None)], "k bigint, v bigint").coalesce(1)
+    assert bag(udaf_reduce(df, "v", lambda a, b: a + b, keys=["k"]).collect()) == bag([(big, big), (None, 1)])
+    total = udaf_aggregate(df, "v", 0, lambda a, v: a + v, lambda a, b: a + b, lambda a: (a,), "s bigint",
+                           keys=["k"])
+    assert bag(total.collect()) == bag([(big, big), (None, 1)])
+
+
+def test_total_sort_splits_a_frequent_value(spark):
+    df = spark.range(0, 40000, 1, 8).selectExpr("CASE WHEN id % 10 < 9 THEN 1 ELSE id END AS v")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parts = sort_by_key(df, [F.col("v")]).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert max(r["count"] for r in parts) < 20000

@@ -1,3 +1,4 @@
+import datetime
 import os
 
 import pytest
@@ -66,7 +67,7 @@ QUERIES_WITH_SQL = [
     (activity.repeated_reports_query, activity.REPEATED_REPORTS_SQL),
     (catalog.key_by_query, catalog.KEY_BY_SQL),
     (catalog.swap_pair_query, catalog.SWAP_PAIR_SQL),
-    (ratings.list_means_query, ratings.LIST_MEANS_SQL),
+    (ratings.tag_counts_query, ratings.TAG_COUNTS_SQL),
     (ratings.rating_changes_query, ratings.RATING_CHANGES_SQL),
 ]
 
@@ -174,8 +175,21 @@ def test_pipelines_stay_in_the_jvm(spark, small_folder):
 def test_record_parse_is_not_pushed_into_the_scan(spark, small_folder):
     # The validity filter must run on parsed values: if it were pushed into the
     # scan, the whole split and parse would be evaluated twice per line.
-    plan = ratings.scan_ratings_query(spark, small_folder)._jdf.queryExecution() \
+    plan = ratings.mean_by_key_query(spark, small_folder)._jdf.queryExecution() \
         .executedPlan().toString()
     scan_lines = [x for x in plan.splitlines() if "FileScan" in x or "Scan parquet" in x]
     assert scan_lines and not any("split(" in x for x in scan_lines)
     assert "Generate inline" in plan
+
+
+def test_tag_trends_counts_each_pair_once(spark):
+    # Records and ratings made up for the test.
+    catalog = spark.createDataFrame(
+        [(1, "A", "War|War|Drama"), (1, "A2", "War"), (2, "B", "Drama|")],
+        "item_id bigint, title string, tags string")
+    jan, feb = 1704067200, 1706745600
+    lines = lines_df(spark, [f"7::1::4::{jan}", f"8::1::2::{jan}", f"7::2::5::{feb}", "9::1::3", "9::1::3::x"])
+    got = ratings.tag_trends(catalog, lines).collect()
+    first = datetime.date
+    assert bag(got) == bag([("War", first(2024, 1, 1), 4, 3.0), ("Drama", first(2024, 1, 1), 2, 3.0),
+                            ("Drama", first(2024, 2, 1), 1, 5.0)])

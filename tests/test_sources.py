@@ -67,3 +67,26 @@ def test_source_collection_keeps_duplicates(spark):
     from linecraft.sources import source_collection
     df = source_collection(spark, [(1,), (2,), (3,), (3,)], "v long")
     assert sorted(r.v for r in df.collect()) == [1, 2, 3, 3]
+
+
+def test_load_puts_every_line_in_one_output(spark, scratch):
+    from linecraft.sources.records import load_records, scan_catalog
+    # Lines made up for the test, one of them malformed.
+    lines = lines_df(spark, ["1::A::War", "bad", "2::B::"], file_name="0012")
+    table = load_records(scan_catalog(lines), f"{scratch}/table", f"{scratch}/quarantine")
+    assert bag(table.collect()) == [(1, "A", "War")]
+    rejects = spark.read.parquet(f"{scratch}/quarantine").select("file_name", "line")
+    assert bag(rejects.collect()) == [("0012", "2::B::"), ("0012", "bad")]
+
+
+def test_text_stream_counts_words_across_a_restart(spark, scratch):
+    from linecraft.sources.text import stream_text_lines
+    from linecraft.streaming.counts import current_word_count, start_word_count
+    from linecraft.streaming.sinks import run_to_end
+    os.makedirs(f"{scratch}/in")
+    for name, text in (("a.txt", b"x y\r\nx\r\n"), ("b.txt", b"x\nz")):
+        with open(f"{scratch}/in/{name}", "wb") as out:
+            out.write(text)
+        run_to_end(start_word_count(stream_text_lines(spark, f"{scratch}/in"), f"{scratch}/out",
+                                    f"{scratch}/checkpoint"))
+    assert bag(current_word_count(spark, f"{scratch}/out").collect()) == [("x", 3), ("y", 1), ("z", 1)]

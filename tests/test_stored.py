@@ -43,3 +43,22 @@ def test_catalog_upsert_picks_latest_record(spark, scratch):
             merge_catalog(spark, df.filter(df.file_name == name), store, quarantine)
         assert bag(stored_catalog(spark, store).collect()) == bag(expected)
         assert spark.read.parquet(quarantine).count() == 1
+
+
+def test_a_failed_write_does_not_block_later_merges(spark, scratch):
+    store = os.path.join(scratch, "words")
+    lines = spark.createDataFrame([("a", T0, "x y")], SCHEMA)
+    # What a killed writer leaves behind: a version folder without its marker.
+    os.makedirs(os.path.join(store, "version=1", "_temporary"))
+    assert stored_word_counts(spark, store).count() == 0
+    assert merge_word_counts(spark, lines, store) == 2
+    assert bag(stored_word_counts(spark, store).collect()) == [("x", 1), ("y", 1)]
+
+
+def test_merged_catalog_files_are_skipped_and_rejects_keep_their_file(spark, scratch):
+    store, quarantine = os.path.join(scratch, "c"), os.path.join(scratch, "q")
+    lines = spark.createDataFrame([("0012", T0, "1::A::War"), ("0012", T0, "bad")], SCHEMA)
+    assert merge_catalog(spark, lines, store, quarantine) == 1
+    assert merge_catalog(spark, lines, store, quarantine) == 1
+    rejects = spark.read.parquet(quarantine).select("file_name", "line")
+    assert bag(rejects.collect()) == [("0012", "bad")]

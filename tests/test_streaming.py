@@ -53,6 +53,18 @@ def test_fold_waits_for_every_message_and_emits_once(spark, scratch):
     assert bag(spark.read.parquet(out).collect()) == [(1, "Hello  a!  b! "), (3, "Hello ")]
 
 
+def test_fold_keeps_calls_that_pause_for_days(spark, scratch):
+    feed = Feed(spark, os.path.join(scratch, "in"), REQ_SCHEMA)
+    day = 24 * 60
+    feed.add([req(1, 0, "a")])
+    for d in range(1, 6):
+        feed.add([req(10 + d, 0, end=True, minute=d * day)])
+    feed.add([req(1, 1, end=True, minute=6 * day)])
+    out = os.path.join(scratch, "out")
+    run_to_end(greetings.start_fold(feed.stream(), out, os.path.join(scratch, "ck")))
+    assert (1, "Hello  a! ") in bag(spark.read.parquet(out).collect())
+
+
 def test_fold_stream_equals_batch(spark, scratch):
     rows = [req(c, s, f"n{c}{s}", minute=(c * 7 + s * 3) % 50) for c in range(1, 30)
             for s in range(c % 5)]
