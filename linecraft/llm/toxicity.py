@@ -194,23 +194,50 @@ def backward(w: dict[str, np.ndarray], trace: list, error: np.ndarray
     return grad, to_gates
 
 
-def telling(block: TextBlock, words: np.ndarray, chars: np.ndarray, labels: np.ndarray,
-            net: Network) -> tuple[np.ndarray, np.ndarray]:
-    """How much more often the parts of each word, and each row of trigrams, occur in
-    texts of label 1 than in others (log ratios)."""
-    text_of_byte = np.repeat(np.arange(block.n), np.diff(block.offsets))
-
-    def ratio(rows: np.ndarray, text: np.ndarray, size: int) -> np.ndarray:
-        seen = np.unique(text * size + rows)
-        label = labels[seen // size]
-        bad = np.bincount(seen % size, label == 1, size) / max(1, (labels == 1).sum())
-        good = np.bincount(seen % size, label == 0, size) / max(1, (labels == 0).sum())
-        return np.log((bad + 0.01) / (good + 0.01))
-
-    by_row = ratio(chars, text_of_byte, net.char_rows)
-    by_char = np.where(block.inside, by_row[chars], -np.inf)
-    best = np.maximum.reduceat(by_char, block.starts) if len(words) else np.zeros(0)
-    return best + ratio(words, block.word_text, net.word_rows)[words], by_row
+class Sample:
+    """Labelled texts in compact form, read slice by slice: word and trigram rows with their places."""
+
+    def __init__(self, texts: pa.Array, labels: np.ndarray, net: Network):
+        self.texts, self.net = texts, net
+        parts, bytes_before, words_before = [], 0, 0
+        # In how many texts of each label every row occurs.
+        self.word_seen, self.char_seen = np.zeros((2, net.word_rows)), np.zeros((2, net.char_rows))
+        for a, b in text_slices(texts, SLICE_BYTES):
+            block = TextBlock(texts.slice(a, b - a))
+            words, chars = _rows(block, net)
+            first, length, text = _windows(block, net)
+            label = labels[a:b]
+            byte_text = np.repeat(np.arange(block.n), np.diff(block.offsets))
+            for rows, owner, seen in ((words, block.word_text, self.word_seen),
+                                      (chars, byte_text, self.char_seen)):
+                size = seen.shape[1]
+                pairs = np.unique(owner * size + rows)
+                for k in (0, 1):
+                    seen[k] += np.bincount(pairs[label[pairs // size] == k] % size, minlength=size)
+            parts.append((words.astype(np.int32), chars.astype(np.int32),
+                          (block.starts + bytes_before).astype(np.int32),
+                          (block.ends - block.starts).astype(np.int32),
+                          first + words_before, length, text + a))
+            bytes_before += len(block.data)
+            words_before += len(words)
+        joined = [np.concatenate(p) for p in zip(*parts)] if parts else [np.zeros(0, np.int64)] * 7
+        self.words, self.chars, self.starts, self.sizes, self.first, self.length, self.text = joined
+
+    def telling(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How much more often the parts of each word, and each row of trigrams, occur in
+        texts of label 1 than in others (log ratios)."""
+        share = [seen / np.maximum(1, np.bincount(labels, minlength=2))[:, None]
+                 for seen in (self.word_seen, self.char_seen)]
+        by_word, by_char = (np.log((bad + 0.01) / (good + 0.01)) for good, bad in share)
+        # reduceat takes the most telling trigram from each word to the next one; the
+        # space between words tells next to nothing.
+        best = np.maximum.reduceat(by_char.astype(np.float32)[self.chars], self.starts)
+        return best + by_word[self.words], by_char
+
+    def scores(self, w: dict[str, np.ndarray]) -> np.ndarray:
+        """Probability that each window is toxic."""
+        return np.concatenate([score_windows(w, TextBlock(self.texts.slice(a, b - a)), self.net)
+                               for a, b in text_slices(self.texts, SLICE_BYTES)])
 
 
 def _add_up(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
@@ -229,7 +256,9 @@ def fit(texts: pa.Array, labels: np.ndarray, net: Network = Network(), seed: int
     w = fit_windows(texts.filter(pa.array(~aside)), labels[~aside], net, seed)
     y = labels[aside].astype(float)
     if len(np.unique(y)) == 2:
-        score = score_texts(w, TextBlock(texts.filter(pa.array(aside))), net)
+        rest = texts.filter(pa.array(aside))
+        score = np.concatenate([score_texts(w, TextBlock(rest.slice(a, b - a)), net)
+                                for a, b in text_slices(rest, SLICE_BYTES)])
         x = np.column_stack((_logit(score), np.ones(len(y))))
         line = np.array([1.0, 0.0])
         for _ in range(30):
@@ -250,13 +279,13 @@ def fit_windows(texts: pa.Array, labels: np.ndarray, net: Network, seed: int
     """
     rng = np.random.default_rng(seed)
     w = start_weights(net, seed)
-    block = TextBlock(texts)
-    words, chars = _rows(block, net)
-    first, length, text = _windows(block, net)
+    sample = Sample(texts, labels, net)
+    first, length, text = sample.first, sample.length, sample.text
+    words, chars, starts, sizes = sample.words, sample.chars, sample.starts, sample.sizes
     y = labels[text].astype(np.float32)
     if len(np.unique(y)) < 2:
         return w
-    by_word, by_char = telling(block, words, chars, labels, net)
+    by_word, by_char = sample.telling(labels)
     # The fit starts from what the counts already tell.
     w["char"][:, 0] += (by_char / 4).astype(np.float32)
     value = np.concatenate((by_word, [-np.inf]))
@@ -267,12 +296,11 @@ def fit_windows(texts: pa.Array, labels: np.ndarray, net: Network, seed: int
     bad = np.flatnonzero((y == 1) & (rank < net.worst))
     good = rng.permutation(np.flatnonzero(y == 0))[:net.windows]
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in w.items() if k != "line"}
-    sizes = block.ends - block.starts
     count = 0
     for epoch in range(net.epochs):
         if epoch == net.epochs - 2:
             # Harmless windows that still look toxic teach more than new ones.
-            wrong = score_windows(w, block, net)
+            wrong = sample.scores(w)
             good = np.concatenate((good[:len(good) // 2], np.flatnonzero((y == 0) & (wrong > 0.1))))
         order = rng.permutation(np.concatenate((bad, good)))
         for chosen in np.array_split(order, max(1, len(order) // net.batch)):
@@ -280,7 +308,7 @@ def fit_windows(texts: pa.Array, labels: np.ndarray, net: Network, seed: int
             real = np.arange(net.window)[:, None] < length[chosen]
             word = at[real]
             x = np.zeros((*at.shape, net.width), np.float32)
-            x[real] = embed(w, words[word], chars, block.starts[word], sizes[word])
+            x[real] = embed(w, words[word], chars, starts[word], sizes[word])
             trace: list = []
             gates = [x @ w["enter"][side] + w["gate_bias"][side] for side in (0, 1)]
             logit = forward(w, *gates, length[chosen], trace)
@@ -292,7 +320,7 @@ def fit_windows(texts: pa.Array, labels: np.ndarray, net: Network, seed: int
             to_x = sum(to_gates[side] @ w["enter"][side].T for side in (0, 1))[real]
             grad["word"] = _add_up(words[word], to_x, net.word_rows)
             size = sizes[word]
-            byte = np.repeat(block.starts[word] - (size.cumsum() - size), size) + np.arange(size.sum())
+            byte = np.repeat(starts[word] - (size.cumsum() - size), size) + np.arange(size.sum())
             grad["char"] = _add_up(chars[byte], np.repeat(to_x, size, axis=0), net.char_rows)
             count += 1
             rate = net.rate * (1 - epoch / net.epochs) * np.sqrt(1 - 0.999**count) / (1 - 0.9**count)
