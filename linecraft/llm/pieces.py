@@ -34,6 +34,19 @@ CACHED_CHUNKS = 500_000
 # count as others.
 LETTER, OTHER = "[^\\W\\d_¹²³]", f"(?:(?!{SPACE})[\\W\\d_¹²³])"
 WORDS = f"{SPACE}*{LETTER}+|{SPACE}*{OTHER}+|{SPACE}+"
+# Space marks with all that follows up to the next one: one or more of ``WORDS``.
+CHUNKS = f"{SPACE}*[^{SPACE}]+|{SPACE}+"
+
+
+class Known(dict):
+    """Answers found before; ``find`` works out any other and decides whether to store it."""
+
+    def __init__(self, find):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, key):
+        return self.find(key)
 
 
 class PieceModel:
@@ -53,10 +66,12 @@ class PieceModel:
         self.known = {p for p in self.scores if len(p) == 1}
         self.worst = min(self.scores.values(), default=0.0) - 10
         self.names = [p.piece for p in model.pieces]
-        self._apart: dict[int, bool] = {}
-        # Encoded words; when full, they serve as the older half until the next change.
-        self._chunks: dict[str, array] = {}
-        self._older: dict[str, array] = {}
+        self._apart = Known(self._stay_apart)
+        # Token ids of words and chunks, as the bytes of 32-bit integers.
+        self._words = Known(self._encode_word)
+        self._chunks = Known(self._encode_chunk)
+        # Whether all words encoded since this was last set decode to themselves.
+        self._faithful = True
         self.surface = [self._bytes_of(p) for p in model.pieces]
 
         self.automaton = ahocorasick.Automaton()
@@ -67,7 +82,9 @@ class PieceModel:
         self.automaton.make_automaton()
         # If no piece reaches across words, or from letters to other characters, each word is
         # encoded once for all its occurrences.
-        self._split = re.compile(WORDS if all(re.fullmatch(WORDS, p) for p in self.scores) else "(?s).+")
+        parted = all(re.fullmatch(WORDS, p) for p in self.scores)
+        self._split_words = re.compile(WORDS if parted else "(?s).+").findall
+        self._split = re.compile(CHUNKS if parted else "(?s).+").findall
 
     @staticmethod
     def _bytes_of(piece) -> bytes:
@@ -89,19 +106,18 @@ class PieceModel:
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
-    def apart(self, left: int, right: int) -> bool:
-        """Whether merging leaves these two neighbouring pieces as they are."""
-        known = self._apart.get(left * len(self.names) + right)
-        if known is None:
-            if len(self._apart) >= 4 * CACHED_CHUNKS:
-                self._apart.clear()
-            pair = [self.names[left], self.names[right]]
-            known = self._apart[left * len(self.names) + right] = self.merge("".join(pair)) == pair
+    def _stay_apart(self, pair: int) -> bool:
+        """Whether merging leaves two neighbouring pieces (left id * number of pieces + right id) as they are."""
+        if len(self._apart) >= 4 * CACHED_CHUNKS:
+            self._apart.clear()
+        names = [self.names[i] for i in divmod(pair, len(self.names))]
+        known = self._apart[pair] = self.merge("".join(names)) == names
         return known
 
     def segment(self, text: str) -> array:
         """Ids of the best segmentation of ``text``, in which spaces are marks."""
-        n = len(text)
+        n, n_pieces = len(text), len(self.names)
+        merges, apart = self.merges, self._apart
         best: list[float | None] = [0.0] + [None] * n
         last = [(-1, 0)] * (n + 1)
         strange = [] if self.known.issuperset(text) else [
@@ -111,14 +127,14 @@ class PieceModel:
                 self._cross(best, last, strange.pop(0))
             end += 1
             now = best[end]
-            if now is not None and self.merges:
+            if now is not None and merges:
                 continue
             start = end - size
             before = best[start]
             if before is None or now is not None and before + score <= now:
                 continue
             left = last[start][0]
-            if not self.merges or left < 0 or self.apart(left, piece):
+            if not merges or left < 0 or apart[left * n_pieces + piece]:
                 best[end] = before + score
                 last[end] = (piece, size)
         for at in strange:
@@ -144,21 +160,39 @@ class PieceModel:
             best[at + 1] = best[at] + self.worst
             last[at + 1] = (-1, 1)
 
-    def encode(self, text: str) -> array:
-        """Token ids of a text; an empty text has none."""
-        out = array("i")
+    def _encode_word(self, word: str) -> bytes:
+        ids = self.segment(word)
+        if b"".join(map(self.surface.__getitem__, ids)) != word.replace(SPACE, " ").encode():
+            # Not remembered, so that every text with this word is noticed.
+            self._faithful = False
+        elif len(word) < 50 and len(self._words) < CACHED_CHUNKS:
+            self._words[word] = ids.tobytes()
+        return ids.tobytes()
+
+    def _encode_chunk(self, chunk: str) -> bytes:
+        before, self._faithful = self._faithful, True
+        ids = b"".join(map(self._words.__getitem__, self._split_words(chunk)))
+        if self._faithful and len(chunk) < 50 and len(self._chunks) < CACHED_CHUNKS:
+            self._chunks[chunk] = ids
+        self._faithful &= before
+        return ids
+
+    def encode_checked(self, text: str) -> tuple[array, bool]:
+        """Token ids of a text, and whether they decode to it; an empty text has none."""
         if not text:
-            return out
-        for chunk in self._split.findall(self.prefix + text.replace(" ", SPACE)):
-            ids = self._chunks.get(chunk)
-            if ids is None:
-                ids = self._older.get(chunk) or self.segment(chunk)
-                if len(chunk) < 50:
-                    if len(self._chunks) >= CACHED_CHUNKS:
-                        self._older, self._chunks = self._chunks, {}
-                    self._chunks[chunk] = ids
-            out.extend(ids)
-        return out
+            return array("i"), True
+        for known in (self._words, self._chunks):
+            if len(known) >= CACHED_CHUNKS:
+                known.clear()
+        self._faithful = True
+        chunks = self._split(self.prefix + text.replace(" ", SPACE))
+        ids = array("i", b"".join(map(self._chunks.__getitem__, chunks)))
+        # Words that decode to themselves make up the text, unless it held marks for spaces.
+        return ids, self._faithful and SPACE not in text or self.decode(ids) == text
+
+    def encode(self, text: str) -> array:
+        """Token ids of a text."""
+        return self.encode_checked(text)[0]
 
     def decode(self, ids) -> str:
         """The text of token ids; bytes that form no character become replacement marks."""
@@ -187,8 +221,8 @@ def encode_texts(docs: DataFrame, model_file: str, key: str = "doc_id", text: st
             for a, b in text_slices(batch.column(1)):
                 ids, ends, exact = array("i"), [0], []
                 for value in batch.column(1).slice(a, b - a).to_pylist():
-                    found = model.encode(value or "")
-                    exact.append(model.decode(found) == (value or ""))
+                    found, same = model.encode_checked(value or "")
+                    exact.append(same)
                     ids.extend(found)
                     ends.append(len(ids))
                 ends = np.array(ends, np.int32)
