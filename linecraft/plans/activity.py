@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linecraft.functions.dates import iso_weekday, parse_mdy_date, weekday_label
@@ -53,6 +53,34 @@ def date_texts(lines: DataFrame) -> DataFrame:
     return raw.select("raw", parse_mdy_date("raw").alias("day"))
 
 
+def unusual_days(activity: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Days on which a base made far more or fewer trips than it usually does on that weekday.
+
+    The usual number is the mean over the base's days of the same weekday; a day is
+    returned if it lies more than ``deviations`` population standard deviations away.
+    """
+    daily = sum_by_key(activity, ["base", "day"], ["trips"])
+    weekday = Window.partitionBy("base", iso_weekday("day"))
+    return (daily.select("base", "day", "trips", F.avg("trips").over(weekday).alias("expected"),
+                         F.stddev_pop("trips").over(weekday).alias("spread"))
+            .filter(F.abs(F.col("trips") - F.col("expected")) > deviations * F.col("spread"))
+            .select("base", "day", "trips", "expected",
+                    F.try_divide(F.col("trips") - F.col("expected"), "spread").alias("deviation")))
+
+
+def unusual_days_query(spark: SparkSession, folder: str) -> DataFrame:
+    return unusual_days(scan_activity(load(spark, folder, "trip_lines")).records)
+
+
+UNUSUAL_DAYS_SQL = f"""WITH {TRIPS_SQL},
+daily AS (SELECT base, day, sum(trips)::BIGINT AS trips FROM trips GROUP BY base, day),
+usual AS (SELECT base, isodow(day) AS weekday, avg(trips) AS m, stddev_pop(trips) AS s
+          FROM daily GROUP BY ALL)
+SELECT d.base, day, trips, m AS expected, (trips - m) / s AS deviation
+FROM daily d JOIN usual u ON d.base = u.base AND isodow(d.day) = u.weekday
+WHERE abs(trips - m) > 3 * s"""
+
+
 def repeated_reports(activity: DataFrame) -> DataFrame:
     """``(base, day)`` pairs reported by more than one valid record, with their count."""
     return (activity.groupBy("base", "day").agg(F.count(F.lit(1)).alias("reports"))

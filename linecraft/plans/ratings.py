@@ -426,7 +426,7 @@ def late_ratings_query(spark: SparkSession, folder: str) -> DataFrame:
     return late_ratings(load(spark, folder, "rating_lines"))
 
 
-def _epoch_sql() -> str:
+def rating_time_sql() -> str:
     secs = "TRY_CAST(fields[4] AS BIGINT)"
     return ("CASE WHEN len(fields) >= 4 AND regexp_full_match(fields[4], '[+-]?[0-9]+') "
             f"AND {secs} BETWEEN -62135596800 AND 253402300799 "
@@ -434,13 +434,13 @@ def _epoch_sql() -> str:
 
 
 RATINGS_BY_MONTH_SQL = f"""WITH {RATINGS_SQL},
-timed AS (SELECT rating, {_epoch_sql()} AS rated_at FROM ratings)
+timed AS (SELECT rating, {rating_time_sql()} AS rated_at FROM ratings)
 SELECT CAST(date_trunc('month', timezone('UTC', rated_at)) AS DATE) AS month,
        count(*) AS n, avg(rating) AS avg_rating
 FROM timed WHERE rated_at IS NOT NULL GROUP BY 1"""
 
 LATE_RATINGS_SQL = f"""WITH {RATINGS_SQL},
-timed AS (SELECT r.file_name, {_epoch_sql()} AS rated_at, l.arrived_at
+timed AS (SELECT r.file_name, {rating_time_sql()} AS rated_at, l.arrived_at
           FROM ratings r JOIN (SELECT DISTINCT file_name, arrived_at FROM rating_lines) l
           USING (file_name))
 SELECT file_name, count(*) AS ratings,
@@ -448,7 +448,7 @@ SELECT file_name, count(*) AS ratings,
 FROM timed GROUP BY file_name"""
 
 RATING_CHANGES_SQL = f"""WITH {RATINGS_SQL},
-timed AS (SELECT user_id, item_id, rating, {_epoch_sql()} AS rated_at FROM ratings
+timed AS (SELECT user_id, item_id, rating, {rating_time_sql()} AS rated_at FROM ratings
           WHERE user_id IS NOT NULL)
 SELECT user_id, item_id, count(*) AS n,
        min({{'t': rated_at, 'r': rating}}).r AS first_rating,

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,13 +103,22 @@ CATALOG_STORE = T.StructType([
 ])
 
 
-def merge_catalog(spark: SparkSession, lines: DataFrame, store: str, quarantine: str) -> int:
+def newest_records(records: DataFrame, *by: str) -> DataFrame:
+    """For each ``by``, the record with the latest arrival, then the greatest file name, title and tags."""
+    best = F.max(F.struct("arrived_at", "file_name", "title", "tags", "item_id")).alias("w")
+    return records.groupBy(*by).agg(best).select(
+        "w.item_id", "w.title", "w.tags", "w.file_name", "w.arrived_at")
+
+
+def merge_catalog(spark: SparkSession, lines: DataFrame, store: str, quarantine: str,
+                  history: bool = False) -> int:
     """Upsert the valid records of files not merged before; returns the newest version.
 
     ``lines`` holds ``file_name, arrived_at, line``; every row of a file belongs to
     the same merge. The winner per item is the record with the latest ``arrived_at``,
     then the greatest file name, title and tags (binary order), so files can be
-    merged in any order or grouping with the same result. Invalid lines go, with
+    merged in any order or grouping with the same result. With ``history`` the store
+    keeps one record per item and arrival time instead. Invalid lines go, with
     their file name, to the merge's own folder under ``quarantine``.
     """
     current, version = read_version(spark, store, CATALOG_STORE)
@@ -122,9 +131,7 @@ def merge_catalog(spark: SparkSession, lines: DataFrame, store: str, quarantine:
     record = ["item_id", "title", "tags", "file_name", "arrived_at"]
     candidates = current.filter(F.col("merged_file").isNull()).select(*record) \
         .unionByName(scan.records.select(*record))
-    best = F.max(F.struct("arrived_at", "file_name", "title", "tags")).alias("w")
-    table = candidates.groupBy("item_id").agg(best).select(
-        "item_id", "w.title", "w.tags", "w.file_name", "w.arrived_at")
+    table = newest_records(candidates, "item_id", *(["arrived_at"] if history else []))
     # Rejects first: a merge that fails after them runs again and replaces them.
     scan.rejects.write.mode("overwrite").parquet(os.path.join(quarantine, f"after={version}"))
     return _write_version(
@@ -137,6 +144,20 @@ def stored_catalog(spark: SparkSession, store: str) -> DataFrame:
     return current.filter(F.col("merged_file").isNull()).drop("merged_file")
 
 
+def catalog_versions(records: DataFrame) -> DataFrame:
+    """Each item's versions with the time they were in force (``valid_to`` is null for the last).
+
+    ``records`` has one row per item and arrival time. A version begins when the title
+    or tags differ from the record before.
+    """
+    in_time = Window.partitionBy("item_id").orderBy("arrived_at")
+    content = F.struct("title", "tags")
+    changed = F.lag(content).over(in_time).isNull() | (F.lag(content).over(in_time) != content)
+    return records.withColumn("changed", changed).filter("changed").select(
+        "item_id", "title", "tags", F.col("arrived_at").alias("valid_from"),
+        F.lead("arrived_at").over(in_time).alias("valid_to"))
+
+
 # --- queries over the stored line tables ------------------------------------
 
 def word_count_merge_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,6 +179,25 @@ def catalog_upsert_query(spark: SparkSession, folder: str) -> DataFrame:
     return stored_catalog(spark, store)
 
 
+def catalog_history_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the catalog files in two groups, without regard to their age, then all again."""
+    root = fresh_dir(spark, "catalog_history")
+    lines = load(spark, folder, "movie_lines")
+    group = F.xxhash64("file_name") % 2 == 0
+    for part in (lines.filter(group), lines.filter(~group), lines):
+        merge_catalog(spark, part, f"{root}/records", f"{root}/quarantine", history=True)
+    return catalog_versions(stored_catalog(spark, f"{root}/records"))
+
+
+CATALOG_HISTORY_SQL = f"""WITH {CATALOG_SQL},
+single AS (SELECT * FROM catalog QUALIFY row_number() OVER (
+             PARTITION BY item_id, arrived_at ORDER BY file_name DESC, title DESC, tags DESC) = 1),
+marked AS (SELECT *, lag(title) OVER w IS DISTINCT FROM title OR lag(tags) OVER w IS DISTINCT FROM tags
+             AS changed FROM single WINDOW w AS (PARTITION BY item_id ORDER BY arrived_at))
+SELECT item_id, title, tags, timezone('UTC', arrived_at) AS valid_from,
+       timezone('UTC', lead(arrived_at) OVER (PARTITION BY item_id ORDER BY arrived_at)) AS valid_to
+FROM marked WHERE changed"""
+
 WORD_COUNT_MERGE_SQL = WORD_COUNT_SQL
 
 CATALOG_UPSERT_SQL = f"""WITH {CATALOG_SQL}

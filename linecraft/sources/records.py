@@ -103,7 +103,7 @@ def _select_after_parse(annotated: DataFrame, columns: Sequence[str], keep_valid
 
 def _split(annotated: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> Scan:
     records = _select_after_parse(annotated, [*keep, *columns], True)
-    rejects = _select_after_parse(annotated, ["file_name", "line"], False)
+    rejects = _select_after_parse(annotated, [*_with_file(keep), "line"], False)
     return Scan(records, rejects)
 
 

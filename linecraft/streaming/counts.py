@@ -22,7 +22,7 @@ def start_word_count(lines: DataFrame, path: str, checkpoint: str, trigger=None)
 
 
 def current_word_count(spark: SparkSession, path: str) -> DataFrame:
-    return latest(spark, path, ["word"], ["n"])
+    return latest(spark, path, "word string", "n bigint")
 
 
 def start_weekday_rollup(lines: DataFrame, path: str, quarantine: str, checkpoint: str,
@@ -39,4 +39,4 @@ def start_weekday_rollup(lines: DataFrame, path: str, quarantine: str, checkpoin
 
 
 def current_weekday_rollup(spark: SparkSession, path: str) -> DataFrame:
-    return latest(spark, path, ["base", "weekday"], ["vehicles", "trips"])
+    return latest(spark, path, "base string, weekday string", "vehicles bigint, trips bigint")

@@ -1,12 +1,19 @@
-"""Loading arriving rating files into a typed table, with a quarantine table."""
+"""Loading arriving files: text lines as they are, and ratings into a typed table with a quarantine."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linecraft.functions.text import strip_cr
 from linecraft.sources.records import classify_ratings
-from linecraft.streaming.sinks import for_each_batch, write_batch
+from linecraft.streaming.sinks import append_parquet, for_each_batch, write_batch
+
+
+def start_text_ingest(lines: DataFrame, table: str, checkpoint: str, trigger=None):
+    """Append every arriving line once, with its file and arrival time and without a closing CR."""
+    return append_parquet(lines.select("file_name", "arrived_at", strip_cr("line").alias("line")),
+                          table, checkpoint, trigger)
 
 
 def start_ratings_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint: str,

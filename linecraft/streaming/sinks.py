@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "batch_id"
@@ -51,10 +52,13 @@ def for_each_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoi
     return start(writer, trigger)
 
 
-def latest(spark: SparkSession, path: str, keys: Sequence[str],
-           values: Sequence[str]) -> DataFrame:
-    """Current value per key of an update log: the row of the highest batch."""
-    log = spark.read.parquet(path)
+def latest(spark: SparkSession, path: str, keys: str, values: str) -> DataFrame:
+    """Current value per key of an update log: the row of the highest batch.
+
+    ``keys`` and ``values`` are column lists with types, so a log without rows can be read.
+    """
+    log = spark.read.schema(f"{keys}, {values}, {BATCH} bigint").parquet(path)
+    keys, values = T.DataType.fromDDL(keys).names, T.DataType.fromDDL(values).names
     packed = F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
     return log.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_v.{v}").alias(v)
                                                           for v in values])

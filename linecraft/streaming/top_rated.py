@@ -32,8 +32,8 @@ def start_top_rated(catalog_lines: DataFrame, rating_lines: DataFrame, totals: s
 
 def current_top_rated(spark: SparkSession, totals: str, matches: str, k: int = 10) -> DataFrame:
     """Rank titles from the stored totals and matching records."""
-    per_item = latest(spark, totals, ["item_id"], ["rating_sum", "rating_count"])
-    records = spark.read.parquet(matches).select("item_id", "title")
+    per_item = latest(spark, totals, "item_id bigint", "rating_sum double, rating_count bigint")
+    records = spark.read.schema("item_id bigint, title string").parquet(matches)
     pooled = (records.join(per_item, "item_id")
               .groupBy("title")
               .agg((F.sum("rating_sum") / F.sum("rating_count")).alias("avg_rating")))
