@@ -3,7 +3,9 @@ import os
 
 import pytest
 
-from linecraft.plans import activity, bags, catalog, greetings, quality, ratings, stored, words
+from linecraft.plans import (
+    activity, bags, catalog, feeds, greetings, quality, ratings, search, stored, together, words,
+)
 
 from helpers import bag, lines_df
 
@@ -68,6 +70,11 @@ QUERIES_WITH_SQL = [
     (catalog.key_by_query, catalog.KEY_BY_SQL),
     (catalog.swap_pair_query, catalog.SWAP_PAIR_SQL),
     (ratings.tag_counts_query, ratings.TAG_COUNTS_SQL),
+    (activity.unusual_days_query, activity.UNUSUAL_DAYS_SQL),
+    (search.search_index_query, search.SEARCH_INDEX_SQL),
+    (feeds.load_feeds_query, feeds.LOAD_FEEDS_SQL),
+    (stored.catalog_history_query, stored.CATALOG_HISTORY_SQL),
+    (together.rated_together_query, together.RATED_TOGETHER_SQL),
     (ratings.rating_changes_query, ratings.RATING_CHANGES_SQL),
 ]
 
