@@ -73,6 +73,49 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert near_groups(df.limit(0)).count() == 0
 
 
+def with_changes(text, at, tag):
+    words = text.split()
+    for i in at:
+        words[i] = f"{tag}x{i}"
+    return " ".join(words)
+
+
+def test_copies_with_scattered_changes_are_found(spark):
+    rng = np.random.default_rng(5)
+    texts = []
+    for k in range(200):
+        size = (10, 30, 45, 100, 300)[k % 5]
+        text = " ".join(f"w{i}" for i in rng.integers(0, 5000, size))
+        share = (0.13, 0.15, 0.18, 0.2)[k // 5 % 4]
+        texts += [text, with_changes(text, rng.permutation(size)[:int(share * size)], f"c{k}")]
+    # One changed word in the middle, and one missing word.
+    texts += ["a b c d e f g h i j", "a b c d e X g h i j", "k l m n o", "k l m n"]
+    got = {r.doc_id: r.class_id for r in near_groups(docs(spark, texts)).collect()}
+    missed = [i for i in range(0, len(texts), 2) if got[i + 1] != i]
+    assert len(missed) <= 1 and not {400, 402} & set(missed)
+    assert all(got[i] == i for i in range(0, len(texts), 2))
+
+
+def test_copies_that_only_resemble_their_original_join_it(spark):
+    rng = np.random.default_rng(6)
+    original = " ".join(f"w{i}" for i in range(200))
+    copies = [with_changes(original, rng.permutation(200)[:28], f"c{k}") + f" tail{k}" for k in range(300)]
+    texts = [*copies[:150], original, *copies[150:]]
+    assert {r.class_size for r in near_groups(docs(spark, texts)).collect()} == {301}
+
+
+def test_large_groups_of_different_texts_are_searched_whole(spark):
+    rng = np.random.default_rng(7)
+    # All texts share their first half; each has one near copy.
+    shared = " ".join(f"s{i}" for i in range(60))
+    texts = []
+    for k in range(150):
+        text = shared + " " + " ".join(f"w{i}" for i in rng.integers(0, 5000, 60))
+        texts += [text, with_changes(text, rng.permutation(120)[:12], f"c{k}")]
+    got = {r.doc_id: r.class_id for r in near_groups(docs(spark, texts)).collect()}
+    assert all(got[i] == got[i + 1] == i for i in range(0, len(texts), 2))
+
+
 def test_classes_follow_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91)], "node bigint, leader bigint")
     assert {r.node: r.label for r in classes(links).collect()} == {
