@@ -22,13 +22,15 @@ def base32(digest: Column) -> Column:
 
 
 def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url",
-                  body: str = "html", least_shared: int = 0) -> None:
+                  body: str = "html", least_shared: int = 0,
+                  date: str = "1970-01-01T00:00:00Z") -> None:
     """Write one WARC record per page to the new folder ``folder``.
 
     Of pages with equal payloads of ``least_shared`` bytes or more, the one with the
     smallest id becomes a response and the others revisits that refer to it; smaller
     payloads are all responses. A null body is empty, null ids come last, and a null
-    address is written as ``about:blank``. Pages that repeat get a record each.
+    address is written as ``about:blank``. Pages that repeat get a record each. ``date``
+    is the time of capture (UTC) that the records state; a fixed one makes reruns agree.
     """
     spark = pages.sparkSession
     payload = F.coalesce(F.col(body).cast("binary"), F.lit(b""))
@@ -64,7 +66,7 @@ def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str
     header = F.concat(
         F.lit("WARC/1.1\r\n"), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", record_id(F.col("page"), F.col("row"))),
-        line("WARC-Target-URI", F.col("url")),
+        line("WARC-Date", date), line("WARC-Target-URI", F.col("url")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
         F.when(revisit, F.concat(
             line("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),

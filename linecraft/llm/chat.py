@@ -10,12 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
 
 
+def without_marks(value: Column) -> Column:
+    """The text with its turn marks broken up by a backslash, so that they open or close no turn."""
+    return F.regexp_replace(value, r"<\|(im_start|im_end)\|>", r"<\\|$1|>")
+
+
 def rotate(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn",
            speaker: str = "role", text: str = "text", instructions: Sequence[str] = ("system",),
            turns_per_part: int = 1000) -> DataFrame:
@@ -29,13 +34,13 @@ def rotate(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn",
       length stays in rows of bounded size; joined in order they are the dialogue.
     * A null speaker is the user ``unknown``, a null text is empty, and a null
       turn number comes first. Rows that repeat exactly count once.
-    * Marks that occur in a text are broken up with a backslash.
+    * Marks that occur in a text or a name are broken up with a backslash.
     """
     said = F.coalesce(F.col(text), F.lit(""))
     name = F.coalesce(F.col(speaker).cast("string"), F.lit("unknown"))
     rows = turns.select(
         F.col(conversation).alias("c"), F.col(turn).alias("t"), name.alias("who"),
-        F.regexp_replace(said, r"<\|(im_start|im_end)\|>", r"<\\|$1|>").alias("said")).distinct() \
+        without_marks(said).alias("said")).distinct() \
         .withColumn("part", F.coalesce(F.floor(F.col("t") / turns_per_part), F.lit(0)))
 
     views = rows.filter(~F.col("who").isin(list(instructions))) \
@@ -44,7 +49,7 @@ def rotate(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn",
 
     own = F.col("who") == F.col("view")
     # Names may hold no line break: the first line of a turn is its header.
-    tag = F.regexp_replace("who", r"[\r\n]+", " ")
+    tag = without_marks(F.regexp_replace("who", r"[\r\n]+", " "))
     header = F.when(own, F.lit("assistant")) \
         .when(F.col("who").isin(list(instructions)), tag) \
         .otherwise(F.concat(F.lit("user name="), tag))

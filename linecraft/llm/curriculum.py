@@ -79,7 +79,7 @@ def place(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str
     its middle lies before the target.
     """
     plain = ["size", "source_size", "target", "moments", "src", "draw", "block", "offset",
-             "before", "slope", "n_docs"]
+             "before", "slope", "n_docs", "of_source", "of_block", "words"]
     n = dict(zip(plain, unused(docs, *plain)))
     name = F.col(source)
     draw = F.xxhash64(F.col(key), F.col(text)) / F.lit(2.0**64) + 0.5
@@ -89,21 +89,22 @@ def place(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str
     sizes = rows.groupBy(F.col(n["src"]).alias("source")).agg(
         F.sum(n["size"]).alias("size"), F.count(F.lit(1)).alias("n_docs"))
     targets = source_targets(sizes, **mix).select(
-        F.col("source").alias("s_"), *[F.col(c).alias(n[c])
+        F.col("source").alias(n["of_source"]), *[F.col(c).alias(n[c])
                                        for c in ("source_size", "n_docs", "slope", "target")])
     block = F.floor(F.col(n["draw"]) * F.ceil(F.col(n["n_docs"]) / rows_per_block))
-    placed = rows.join(targets, F.col(n["src"]).eqNullSafe(F.col("s_"))).drop("s_") \
+    placed = rows.join(targets, F.col(n["src"]).eqNullSafe(F.col(n["of_source"]))).drop(n["of_source"]) \
         .withColumn(n["block"], block)
 
-    order = Window.partitionBy("s_").orderBy("b_").rowsBetween(Window.unboundedPreceding, -1)
-    starts = placed.groupBy(F.col(n["src"]).alias("s_"), F.col(n["block"]).alias("b_")) \
-        .agg(F.sum(n["size"]).alias("w_")) \
-        .select("s_", "b_", F.coalesce(F.sum("w_").over(order), F.lit(0)).alias(n["offset"]))
+    order = Window.partitionBy(n["of_source"]).orderBy(n["of_block"]).rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy(F.col(n["src"]).alias(n["of_source"]), F.col(n["block"]).alias(n["of_block"])) \
+        .agg(F.sum(n["size"]).alias(n["words"])) \
+        .select(n["of_source"], n["of_block"],
+                F.coalesce(F.sum(n["words"]).over(order), F.lit(0)).alias(n["offset"]))
     inside = Window.partitionBy(n["src"], n["block"]).orderBy(n["draw"], key) \
         .rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.withColumn(n["before"], F.coalesce(F.sum(n["size"]).over(inside), F.lit(0))) \
-        .join(starts, F.col(n["src"]).eqNullSafe(F.col("s_"))
-              & (F.col(n["block"]) == F.col("b_"))).drop("s_", "b_")
+        .join(starts, F.col(n["src"]).eqNullSafe(F.col(n["of_source"]))
+              & (F.col(n["block"]) == F.col(n["of_block"]))).drop(n["of_source"], n["of_block"])
 
     begin = F.col(n["before"]) + F.col(n["offset"])
     left = F.col(n["target"]) - begin - F.col(n["size"]) / 2
@@ -119,15 +120,15 @@ def place(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str
             {k: n[k] for k in keep})
 
 
-def mixed(docs: DataFrame, **options) -> DataFrame:
+def mixed(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """The training order: rows of ``docs`` sorted by moment, repeated or left out as the mix says.
 
     Documents without words are left out.
     """
-    rows, names = place(docs, **options)
+    rows, names = place(docs, key=key, **options)
     at, = unused(rows, "moment")
     return rows.select(*docs.columns, F.explode(names["moments"]).alias(at)) \
-        .orderBy(at).select(*docs.columns)
+        .orderBy(at, key).select(*docs.columns)
 
 
 def mix_sources(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:

@@ -15,11 +15,12 @@ def held_out(key: str, folds: int, fold: int) -> Column:
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int, fold: int,
                     limit: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``text`` and ``label`` of at most ``limit`` labelled documents outside the held-out fold.
+    """Id, text and label of at most ``limit`` labelled documents outside the held-out fold.
 
     The sample is the ``limit`` smallest hashes of the ids, so reruns agree. Null
-    labels are skipped; of contradicting ones the largest counts. The chosen ids
-    are bounded by ``limit`` and so may be sent to every task.
+    labels are skipped; of contradicting ones the largest counts, and of rows that share
+    an id the text with the smallest hash. The chosen ids are bounded by ``limit`` and so
+    may be sent to every task.
     """
     chosen = labels.filter(F.col(label).isNotNull() & F.col(key).isNotNull()
                            & ~held_out(key, folds, fold)) \
@@ -29,4 +30,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int,
     chosen = chosen.select(F.col(key).alias(other), "label")
     return docs.select(F.col(key).alias(key), F.coalesce(F.col(text), F.lit("")).alias("text")) \
         .join(F.broadcast(chosen), F.col(key) == F.col(other)) \
-        .select(F.col(key).alias("id"), "text", "label")
+        .groupBy(F.col(key).alias("id"), "label").agg(F.min_by("text", F.xxhash64("text")).alias("text")) \
+        .select("id", "text", "label")

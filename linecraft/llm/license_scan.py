@@ -1,14 +1,16 @@
 """Licence notices found by conditional compression.
 
 A block of text that repeats a notice compresses far better when the notice is
-given as a dictionary. Candidate blocks are compressed with every notice; the
-ones that save most are compared word by word, and the one with the fewest
-differences wins if they leave its meaning intact.
+given as a dictionary. Candidate blocks are cut into overlapping pieces of a few
+kilobytes and compressed with every notice. Those that save anything are compared word
+by word, most first, and the one with most of its words in place wins if the
+differences leave its meaning intact.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -30,61 +32,82 @@ WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 class Notices:
     """Notices ready for comparison: one compressor and one word list each."""
 
-    def __init__(self, notices: Mapping[str, str], compared: int = 4):
-        self.compared = compared
+    def __init__(self, notices: Mapping[str, str]):
         self.plain = zstandard.ZstdCompressor(level=3)
         self.words = {name: [w.lower() for w in WORD.findall(text)] for name, text in notices.items()}
+        self.counts = {name: Counter(words) for name, words in self.words.items()}
         self.vocabulary = {w for words in self.words.values() for w in words}
+        # A notice takes up fewer words than this, with what may be changed or put in.
+        self.room = 5 * max(map(len, self.words.values()), default=0) // 4 + 1
         self.given = {name: zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
             text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for name, text in notices.items()}
 
-    def savings(self, block: str) -> list[tuple[int, str]]:
-        """Bytes that each notice saves as a dictionary, largest first."""
-        data = block.encode()
+    def savings(self, piece: str) -> list[tuple[int, str]]:
+        """Bytes that each notice saves as a dictionary, largest first; only those that save any."""
+        data = piece.encode()
         size = len(self.plain.compress(data))
-        return sorted(((size - len(c.compress(data)), name) for name, c in self.given.items()),
-                      key=lambda x: (-x[0], x[1]))
+        saved = ((size - len(c.compress(data)), name) for name, c in self.given.items())
+        return sorted((x for x in saved if x[0] > 0), key=lambda x: (-x[0], x[1]))
 
-    def compare(self, name: str, words: list[str]) -> tuple[float, int, int, list[str], bool]:
-        """Share of the notice's words found in order, where, the differences and whether they are harmless.
+    def compare(self, name: str, words: list[str]) -> tuple[int, int, int, list[str], int] | None:
+        """How a notice stands in ``words``: words found in order, where, the differences and their words.
 
-        Differing words with digits or capitals of names (versions, licence families)
-        would make it another licence.
+        None if the differences change its meaning: those with digits or with names
+        (versions, licence families) would make it another licence.
         """
         notice = self.words[name]
         steps = SequenceMatcher(None, notice, words, autojunk=False).get_opcodes()
         same = [s for s in steps if s[0] == "equal"]
         if not same:
-            return 0.0, 0, 0, [], False
+            return None
         begin, end = same[0][3], same[-1][4]
-        found, sound = [], True
+        found, changed = [], []
         for kind, a, b, c, d in steps:
             if kind == "equal" or kind == "insert" and (d <= begin or c >= end):
                 continue
             c, d = max(c, begin), max(max(c, begin), min(d, end))
             found.append(f"{' '.join(notice[a:b])} -> {' '.join(words[c:d])}")
-            changed = notice[a:b] + words[c:d]
-            sound &= not any(re.search(r"\d", w) or w in DECISIVE for w in changed)
-        return sum(s[2] - s[1] for s in same) / len(notice), begin, end, found, sound
+            changed += notice[a:b] + words[c:d]
+        if any(re.search(r"\d", w) or w in DECISIVE for w in changed):
+            return None
+        return sum(s[2] - s[1] for s in same), begin, end, found, len(changed)
+
+    def best(self, piece: str, words: list[str], least: float) -> tuple | None:
+        """The notice that fits ``words`` best: name, first and last word, bytes saved, share, differences."""
+        best = None
+        held = Counter(words)
+        for saved, name in self.savings(piece):
+            size = len(self.words[name])
+            # The words must be there before their order matters.
+            if (self.counts[name] & held).total() < least * size:
+                continue
+            hit = self.compare(name, words)
+            if hit and hit[0] >= least * size and (best is None or hit[0] - hit[4] > best[0]):
+                best = (hit[0] - hit[4], name, hit[1], hit[2], saved, hit[0] / size, hit[3])
+        return best and best[1:]
 
     def find(self, block: str, offset: int, least: float) -> Iterator[tuple]:
         """Notices in ``block``: name, start, end, bytes saved, share found and differences."""
         spans = [m.span() for m in WORD.finditer(block)]
         words = [block[a:b].lower() for a, b in spans]
-        best = None
-        for saved, name in self.savings(block)[:self.compared]:
-            share, begin, end, differences, sound = self.compare(name, words)
-            if saved > 0 and sound and share >= least:
-                # Of equally exact notices the longer one says more.
-                rank = (len(differences), -len(self.words[name]))
-                if best is None or rank < best[0]:
-                    best = (rank, name, begin, end, saved, share, differences)
-        if best:
-            _, name, begin, end, saved, share, differences = best
-            a, b = spans[begin][0], spans[end - 1][1]
-            yield from self.find(block[:a], offset, least) if re.search(CUE, block[:a]) else ()
-            yield name.split(" ")[0], offset + a, offset + b, saved, share, differences
-            yield from self.find(block[b:], offset + b, least) if re.search(CUE, block[b:]) else ()
+        first = 0
+        while first < len(words):
+            last = min(first + 4 * self.room, len(words))
+            # Notices that begin in the last quarter are left to the next piece, which has them whole.
+            owned = last if last == len(words) else last - self.room
+            hits, ranges = [], [(first, last)]
+            while ranges:
+                a, b = ranges.pop()
+                piece = block[spans[a][0]:spans[b - 1][1]] if a < b else ""
+                hit = self.best(piece, words[a:b], least) if re.search(CUE, piece) else None
+                if hit:
+                    name, begin, end, *rest = hit
+                    hits.append((a + begin, a + end, name, *rest))
+                    ranges += [(a, a + begin), (a + end, b)]
+            hits = sorted(h for h in hits if h[0] < owned)
+            for begin, end, name, *rest in hits:
+                yield name.split(" ")[0], offset + spans[begin][0], offset + spans[end - 1][1], *rest
+            first = max([owned, *(h[1] for h in hits)])
 
 
 # Words that tell licences apart.

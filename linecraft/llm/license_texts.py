@@ -3,7 +3,19 @@
 Several notices of one licence have their own entry, named after the identifier.
 """
 
+
+def _gnu(thing: str, license: str, version: str) -> str:
+    """The notice that works under a GNU licence carry."""
+    return (
+        f"This {thing} is free software: you can redistribute it and/or modify it under the terms of the "
+        f"{license} as published by the Free Software Foundation, either version {version} of "
+        f"the License, or (at your option) any later version. This {thing} is distributed in the hope "
+        "that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+        f"MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {license} for more details.")
+
+
 NOTICES = {
+    "AGPL-3.0": _gnu("program", "GNU Affero General Public License", "3"),
     "Apache-2.0 short": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
@@ -12,6 +24,13 @@ NOTICES = {
         "writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT "
         "WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the "
         "specific language governing permissions and limitations under the License."),
+    "BSD-2-Clause": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted "
+        "provided that the following conditions are met: 1. Redistributions of source code must retain "
+        "the above copyright notice, this list of conditions and the following disclaimer. 2. "
+        "Redistributions in binary form must reproduce the above copyright notice, this list of "
+        "conditions and the following disclaimer in the documentation and/or other materials provided "
+        "with the distribution."),
     "BSD-3-Clause": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met: 1. Redistributions of source code must retain "
@@ -30,13 +49,14 @@ NOTICES = {
     "CC-BY-SA-4.0": ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 "
                      "International License."),
     "GPL-3.0 short": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-3.0": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the "
-        "GNU General Public License as published by the Free Software Foundation, either version 3 of "
-        "the License, or (at your option) any later version. This program is distributed in the hope "
-        "that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
-        "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for "
-        "more details."),
+    "GPL-2.0": _gnu("program", "GNU General Public License", "2"),
+    "GPL-3.0": _gnu("program", "GNU General Public License", "3"),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
+        "fee is hereby granted, provided that the above copyright notice and this permission notice appear "
+        "in all copies."),
+    "LGPL-2.1": _gnu("library", "GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": _gnu("library", "GNU Lesser General Public License", "3"),
     "MIT short": "Released under the MIT License.",
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
@@ -50,4 +70,8 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy "
         "of the MPL was not distributed with this file, You can obtain one at "
         "http://mozilla.org/MPL/2.0/."),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, "
+        "modify, publish, use, compile, sell, or distribute this software, either in source code form or "
+        "as a compiled binary, for any purpose, commercial or non-commercial, and by any means."),
 }

@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
 
@@ -206,12 +206,13 @@ def load_model(data: bytes) -> PieceModel:
     return PieceModel(data)
 
 
-def encode_texts(docs: DataFrame, model_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Token ids of every whole text, and whether they decode to it.
+def encode_texts(docs: DataFrame, model_file: str, key: str = "doc_id", text: str = "text",
+                 keep: Sequence[str] = ()) -> DataFrame:
+    """Token ids of every whole text, and whether they decode to it; columns in ``keep`` come along.
 
     Null and empty texts have no tokens. A text that holds the space mark itself
-    decodes with spaces in its place, so ``exact`` is false there. Only ``key`` and
-    ``text`` are read. The file is read once and sent along with the job.
+    decodes with spaces in its place, so ``exact`` is false there. No other
+    columns are read. The file is read once and sent along with the job.
     """
     data = Path(model_file).read_bytes()
 
@@ -227,13 +228,14 @@ def encode_texts(docs: DataFrame, model_file: str, key: str = "doc_id", text: st
                     ends.append(len(ids))
                 ends = np.array(ends, np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array(np.diff(ends)),
+                    [*(batch.column(i).slice(a, b - a) for i in (0, *range(2, 2 + len(keep)))),
+                     pa.array(np.diff(ends)),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(ids, np.int32)
                                                                        if ids else [], pa.int32())),
-                     pa.array(exact)], names=[key, "n_tokens", "token_ids", "exact"])
+                     pa.array(exact)], names=[key, *keep, "n_tokens", "token_ids", "exact"])
 
-    return docs.select(key, text).mapInArrow(run, T.StructType([
-        docs.schema[key], T.StructField("n_tokens", T.IntegerType()),
+    return docs.select(key, text, *keep).mapInArrow(run, T.StructType([
+        *(docs.schema[c] for c in (key, *keep)), T.StructField("n_tokens", T.IntegerType()),
         T.StructField("token_ids", T.ArrayType(T.IntegerType())),
         T.StructField("exact", T.BooleanType())]))
 

@@ -3,7 +3,8 @@
 A word enters as the sum of an embedding of the whole word and embeddings of its
 character trigrams, so unseen spellings share what their parts have in common.
 Overlapping windows of words cover the whole text; a text is as toxic as
-its worst window. The network is fitted in numpy on a bounded labelled sample.
+its worst window. The network is fitted in numpy on a bounded number of windows, which
+tasks choose from a bounded sample of labelled texts.
 """
 
 from __future__ import annotations
@@ -14,10 +15,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linecraft.llm.labels import held_out, labelled_sample
-from linecraft.llm.spans import TextBlock, text_slices
+from linecraft.llm.spans import TextBlock, mix, text_slices
+from linecraft.session import checkpoint_root
 
 # States of a slice's windows should fit into the processor's cache.
 SLICE_BYTES = 1 << 18
@@ -27,13 +30,15 @@ SLICE_BYTES = 1 << 18
 class Network:
     """Sizes, and settings of the fit.
 
-    ``sample`` bounds the labelled documents used, ``windows`` the windows drawn from
-    harmless ones and ``worst`` those drawn from each toxic one. Windows begin every
-    ``step`` words and overlap by the rest, at most ``step``.
+    ``sample`` bounds the labelled documents used, ``windows`` the windows drawn at random
+    from harmless ones and ``worst`` those chosen from each text. Windows of more than
+    ``bytes`` bytes aren't learnt from. Windows begin every ``step`` words, at least half of
+    their length, so any phrase of up to ``window - step`` words lies whole in one of them.
     """
 
     window: int = 16
-    step: int = 12
+    step: int = 8
+    bytes: int = 1000
     width: int = 16
     hidden: int = 8
     word_rows: int = 1 << 13
@@ -194,50 +199,33 @@ def backward(w: dict[str, np.ndarray], trace: list, error: np.ndarray
     return grad, to_gates
 
 
-class Sample:
-    """Labelled texts in compact form, read slice by slice: word and trigram rows with their places."""
-
-    def __init__(self, texts: pa.Array, labels: np.ndarray, net: Network):
-        self.texts, self.net = texts, net
-        parts, bytes_before, words_before = [], 0, 0
-        # In how many texts of each label every row occurs.
-        self.word_seen, self.char_seen = np.zeros((2, net.word_rows)), np.zeros((2, net.char_rows))
-        for a, b in text_slices(texts, SLICE_BYTES):
-            block = TextBlock(texts.slice(a, b - a))
-            words, chars = _rows(block, net)
-            first, length, text = _windows(block, net)
-            label = labels[a:b]
-            byte_text = np.repeat(np.arange(block.n), np.diff(block.offsets))
-            for rows, owner, seen in ((words, block.word_text, self.word_seen),
-                                      (chars, byte_text, self.char_seen)):
-                size = seen.shape[1]
-                pairs = np.unique(owner * size + rows)
-                for k in (0, 1):
-                    seen[k] += np.bincount(pairs[label[pairs // size] == k] % size, minlength=size)
-            parts.append((words.astype(np.int32), chars.astype(np.int32),
-                          (block.starts + bytes_before).astype(np.int32),
-                          (block.ends - block.starts).astype(np.int32),
-                          first + words_before, length, text + a))
-            bytes_before += len(block.data)
-            words_before += len(words)
-        joined = [np.concatenate(p) for p in zip(*parts)] if parts else [np.zeros(0, np.int64)] * 7
-        self.words, self.chars, self.starts, self.sizes, self.first, self.length, self.text = joined
-
-    def telling(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How much more often the parts of each word, and each row of trigrams, occur in
-        texts of label 1 than in others (log ratios)."""
-        share = [seen / np.maximum(1, np.bincount(labels, minlength=2))[:, None]
-                 for seen in (self.word_seen, self.char_seen)]
-        by_word, by_char = (np.log((bad + 0.01) / (good + 0.01)) for good, bad in share)
-        # reduceat takes the most telling trigram from each word to the next one; the
-        # space between words tells next to nothing.
-        best = np.maximum.reduceat(by_char.astype(np.float32)[self.chars], self.starts)
-        return best + by_word[self.words], by_char
-
-    def scores(self, w: dict[str, np.ndarray]) -> np.ndarray:
-        """Probability that each window is toxic."""
-        return np.concatenate([score_windows(w, TextBlock(self.texts.slice(a, b - a)), self.net)
-                               for a, b in text_slices(self.texts, SLICE_BYTES)])
+def seen_rows(block: TextBlock, labels: np.ndarray, net: Network) -> np.ndarray:
+    """In how many texts of each label every embedding row occurs: words first, then trigrams."""
+    words, chars = _rows(block, net)
+    out = []
+    for rows, owner, size in ((words, block.word_text, net.word_rows),
+                              (chars, np.repeat(np.arange(block.n), np.diff(block.offsets)), net.char_rows)):
+        pairs = np.unique(owner * size + rows)
+        out.append([np.bincount(pairs[labels[pairs // size] == k] % size, minlength=size) for k in (0, 1)])
+    return np.concatenate(out, axis=1)
+
+
+def telling(seen: np.ndarray, n_texts: np.ndarray) -> np.ndarray:
+    """How much more often each row occurs in texts of label 1 than in others (log ratio)."""
+    good, bad = seen / np.maximum(1, n_texts)[:, None]
+    return np.log((bad + 0.01) / (good + 0.01))
+
+
+def tell_windows(block: TextBlock, net: Network, ratios: np.ndarray) -> np.ndarray:
+    """How telling the most telling word of each window is."""
+    words, chars = _rows(block, net)
+    if not len(words):
+        return np.zeros(0)
+    # reduceat takes the most telling trigram from each word to the next one; the space
+    # between words tells next to nothing.
+    best = np.maximum.reduceat(ratios[net.word_rows:][chars], block.starts) + ratios[words]
+    first, length, _ = _windows(block, net)
+    return np.maximum.reduceat(np.append(best, -np.inf), np.column_stack((first, first + length)).ravel())[::2]
 
 
 def _add_up(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
@@ -245,92 +233,70 @@ def _add_up(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.column_stack([np.bincount(rows, v, size) for v in values.T]).astype(np.float32)
 
 
-def fit(texts: pa.Array, labels: np.ndarray, net: Network = Network(), seed: int = 7
-        ) -> dict[str, np.ndarray]:
-    """Train on four fifths of the texts, and use the rest to calibrate the scores of whole texts.
-
-    The worst of many windows scores higher than a single one; a logistic fit on
-    texts the network hasn't seen corrects that.
-    """
-    aside = np.arange(len(texts)) % 5 == 4
-    w = fit_windows(texts.filter(pa.array(~aside)), labels[~aside], net, seed)
-    y = labels[aside].astype(float)
-    if len(np.unique(y)) == 2:
-        rest = texts.filter(pa.array(aside))
-        score = np.concatenate([score_texts(w, TextBlock(rest.slice(a, b - a)), net)
-                                for a, b in text_slices(rest, SLICE_BYTES)])
-        x = np.column_stack((_logit(score), np.ones(len(y))))
-        line = np.array([1.0, 0.0])
-        for _ in range(30):
-            p = _sigmoid(x @ line)
-            bend = (x * (p * (1 - p))[:, None]).T @ x + np.diag([0.1, 0.01])
-            line += np.linalg.solve(bend, x.T @ (y - p) - np.array([0.1 * (line[0] - 1), 0.01 * line[1]]))
-        w["line"] = line if line[0] > 0 else w["line"]
-    return w
-
-
-def fit_windows(texts: pa.Array, labels: np.ndarray, net: Network, seed: int
-                ) -> dict[str, np.ndarray]:
-    """Train on windows of labelled texts.
-
-    Most windows of a toxic text are harmless, so each toxic text gives only the
-    windows around its most telling words; harmless texts give any. With one label
-    only, the weights stay as they start.
+class Fit:
+    """A network in training on labelled windows, each given as a text of its own."""
+
+    def __init__(self, net: Network, ratios: np.ndarray, seed: int = 7):
+        self.net, self.rng, self.count = net, np.random.default_rng(seed), 0
+        self.weights = start_weights(net, seed)
+        # The fit starts from what the counts already tell.
+        self.weights["char"][:, 0] += (ratios[net.word_rows:] / 4).astype(np.float32)
+        self.moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.weights.items() if k != "line"}
+
+    def run(self, windows: pa.Array, labels: np.ndarray, epochs: range) -> None:
+        """Train on all windows once in each of ``epochs``; later ones take smaller steps."""
+        net, w = self.net, self.weights
+        block = TextBlock(windows)
+        words, chars = _rows(block, net)
+        starts, sizes = block.starts, block.ends - block.starts
+        first, length, y = block.word_bounds[:-1], block.n_words, labels.astype(np.float32)
+        for epoch in epochs:
+            for chosen in np.array_split(self.rng.permutation(len(y)), max(1, len(y) // net.batch)):
+                at = first[chosen] + np.arange(net.window)[:, None]
+                real = np.arange(net.window)[:, None] < length[chosen]
+                word = at[real]
+                x = np.zeros((*at.shape, net.width), np.float32)
+                x[real] = embed(w, words[word], chars, starts[word], sizes[word])
+                trace: list = []
+                gates = [x @ w["enter"][side] + w["gate_bias"][side] for side in (0, 1)]
+                logit = forward(w, *gates, length[chosen], trace)
+                error = ((_sigmoid(logit) - y[chosen]) / len(chosen)).astype(np.float32)
+                grad, to_gates = backward(w, trace, error)
+                flat = to_gates.reshape(2, -1, to_gates.shape[-1])
+                grad["gate_bias"] = flat.sum(1, keepdims=True)
+                grad["enter"] = x.reshape(-1, net.width).T @ flat
+                to_x = sum(to_gates[side] @ w["enter"][side].T for side in (0, 1))[real]
+                grad["word"] = _add_up(words[word], to_x, net.word_rows)
+                size = sizes[word]
+                byte = np.repeat(starts[word] - (size.cumsum() - size), size) + np.arange(size.sum())
+                grad["char"] = _add_up(chars[byte], np.repeat(to_x, size, axis=0), net.char_rows)
+                self._step(grad, net.rate * (1 - epoch / net.epochs))
+
+    def _step(self, grad: dict[str, np.ndarray], rate: float) -> None:
+        self.count += 1
+        rate *= np.sqrt(1 - 0.999**self.count) / (1 - 0.9**self.count)
+        for k, g in grad.items():
+            m, v = self.moments[k]
+            m += 0.1 * (g - m)
+            v += 0.001 * (g * g - v)
+            pace = rate * self.net.word_rate if k == "word" else rate
+            self.weights[k] -= (pace * m / (np.sqrt(v) + 1e-7)).astype(np.float32)
+
+
+def calibrate(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Slope and shift that turn the scores of whole texts into probabilities (logistic fit).
+
+    The worst of many windows scores higher than a single one.
     """
-    rng = np.random.default_rng(seed)
-    w = start_weights(net, seed)
-    sample = Sample(texts, labels, net)
-    first, length, text = sample.first, sample.length, sample.text
-    words, chars, starts, sizes = sample.words, sample.chars, sample.starts, sample.sizes
-    y = labels[text].astype(np.float32)
-    if len(np.unique(y)) < 2:
-        return w
-    by_word, by_char = sample.telling(labels)
-    # The fit starts from what the counts already tell.
-    w["char"][:, 0] += (by_char / 4).astype(np.float32)
-    value = np.concatenate((by_word, [-np.inf]))
-    value = np.maximum.reduceat(value, np.column_stack((first, first + length)).ravel())[::2]
-    order = np.lexsort((-value, text))
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order)) - np.searchsorted(text, text[order])
-    bad = np.flatnonzero((y == 1) & (rank < net.worst))
-    good = rng.permutation(np.flatnonzero(y == 0))[:net.windows]
-    moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in w.items() if k != "line"}
-    count = 0
-    for epoch in range(net.epochs):
-        if epoch == net.epochs - 2:
-            # Harmless windows that still look toxic teach more than new ones.
-            wrong = sample.scores(w)
-            good = np.concatenate((good[:len(good) // 2], np.flatnonzero((y == 0) & (wrong > 0.1))))
-        order = rng.permutation(np.concatenate((bad, good)))
-        for chosen in np.array_split(order, max(1, len(order) // net.batch)):
-            at = first[chosen] + np.arange(net.window)[:, None]
-            real = np.arange(net.window)[:, None] < length[chosen]
-            word = at[real]
-            x = np.zeros((*at.shape, net.width), np.float32)
-            x[real] = embed(w, words[word], chars, starts[word], sizes[word])
-            trace: list = []
-            gates = [x @ w["enter"][side] + w["gate_bias"][side] for side in (0, 1)]
-            logit = forward(w, *gates, length[chosen], trace)
-            error = ((_sigmoid(logit) - y[chosen]) / len(chosen)).astype(np.float32)
-            grad, to_gates = backward(w, trace, error)
-            flat = to_gates.reshape(2, -1, to_gates.shape[-1])
-            grad["gate_bias"] = flat.sum(1, keepdims=True)
-            grad["enter"] = x.reshape(-1, net.width).T @ flat
-            to_x = sum(to_gates[side] @ w["enter"][side].T for side in (0, 1))[real]
-            grad["word"] = _add_up(words[word], to_x, net.word_rows)
-            size = sizes[word]
-            byte = np.repeat(starts[word] - (size.cumsum() - size), size) + np.arange(size.sum())
-            grad["char"] = _add_up(chars[byte], np.repeat(to_x, size, axis=0), net.char_rows)
-            count += 1
-            rate = net.rate * (1 - epoch / net.epochs) * np.sqrt(1 - 0.999**count) / (1 - 0.9**count)
-            for k, g in grad.items():
-                m, v = moments[k]
-                m += 0.1 * (g - m)
-                v += 0.001 * (g * g - v)
-                pace = rate * net.word_rate if k == "word" else rate
-                w[k] -= (pace * m / (np.sqrt(v) + 1e-7)).astype(np.float32)
-    return w
+    start = line = np.array([1.0, 0.0])
+    if len(np.unique(labels)) < 2:
+        return start
+    x = np.column_stack((_logit(scores), np.ones(len(labels))))
+    for _ in range(30):
+        p = _sigmoid(x @ line)
+        bend = (x * (p * (1 - p))[:, None]).T @ x + np.diag([0.1, 0.01])
+        line = line + np.linalg.solve(bend, x.T @ (labels - p) - np.array([0.1 * (line[0] - 1), 0.01 * line[1]]))
+    return line if line[0] > 0 else start
 
 
 def score_texts(w: dict[str, np.ndarray], block: TextBlock, net: Network = Network()) -> np.ndarray:
@@ -369,14 +335,107 @@ def score_windows(w: dict[str, np.ndarray], block: TextBlock, net: Network) -> n
     return _sigmoid(forward(w, *gates, lengths)[window].astype(float))
 
 
+def _each_slice(rows: DataFrame, schema: str, measure) -> DataFrame:
+    """``measure(block, ids, labels)`` for each slice of the sample's texts; it returns columns."""
+    names = [part.split()[0] for part in schema.split(", ")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in text_slices(batch.column(0), SLICE_BYTES):
+                part = batch.slice(a, b - a)
+                columns = measure(TextBlock(part.column(0)), part.column(1).to_numpy(), part.column(2).to_numpy())
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=names)
+
+    return rows.select("text", "number", "label").mapInArrow(run, schema)
+
+
+def _window_texts(block: TextBlock, net: Network, chosen: np.ndarray) -> tuple[np.ndarray, list[str]]:
+    """The text that each chosen window belongs to, and its words; overlong ones are left out."""
+    first, length, text = _windows(block, net)
+    begin, end = block.starts[first[chosen]], block.ends[(first + length - 1)[chosen]]
+    short = end - begin <= net.bytes
+    data = block.data.tobytes()
+    return text[chosen][short], [data[a:b].decode() for a, b in zip(begin[short], end[short])]
+
+
+def _highest(value: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
+    """Places of the ``n`` highest values of each text."""
+    order = np.lexsort((-value, text))
+    return order[np.arange(len(order)) - np.searchsorted(text, text[order]) < n]
+
+
 def train(docs: DataFrame, labels: DataFrame, net: Network = Network(), key: str = "doc_id",
           text: str = "text") -> dict[str, np.ndarray]:
-    """Fit the network on at most ``net.sample`` labelled documents outside the test fold."""
-    rows = labelled_sample(docs, labels, "toxic", net.folds, net.test_fold, net.sample, key, text) \
-        .toArrow().sort_by("id")
-    texts = rows["text"].combine_chunks()
-    texts = pa.concat_arrays(texts.chunks) if isinstance(texts, pa.ChunkedArray) else texts
-    return fit(texts, rows["label"].to_numpy(), net)
+    """Fit the network on at most ``net.sample`` labelled documents outside the test fold.
+
+    Texts stay in the tasks. The driver gets how often each embedding row occurs, a few
+    windows of each text and, from a fifth of the texts, which is kept out of the fit, the
+    scores for calibration. With one label only, the weights stay as they start.
+    """
+    checkpoint_root(docs.sparkSession)
+    sample = labelled_sample(docs, labels, "toxic", net.folds, net.test_fold, net.sample, key, text) \
+        .withColumn("number", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 << 40))).checkpoint()
+    aside = F.col("number") % 5 == 4
+    rows, rest = sample.filter(~aside), sample.filter(aside)
+
+    n_texts = np.zeros(2)
+    for r in rows.groupBy("label").count().collect():
+        n_texts[r.label] = r["count"]
+    if not n_texts.all():
+        return start_weights(net)
+    size = net.word_rows + net.char_rows
+
+    def count_rows(block, numbers, labels):
+        seen = seen_rows(block, labels, net).ravel()
+        return np.flatnonzero(seen), seen[seen > 0]
+
+    seen = np.zeros(2 * size)
+    total = _each_slice(rows, "place bigint, n bigint", count_rows).groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    seen[total["place"].to_numpy()] = total["n"].to_numpy()
+    ratios = telling(seen.reshape(2, size), n_texts)
+    drawn = max(1, round(net.windows / n_texts[0]))
+
+    def first_windows(block, numbers, labels):
+        """Most windows of a toxic text are harmless, so only its most telling ones are taken."""
+        text = _windows(block, net)[2]
+        place = np.arange(len(text)) - np.searchsorted(text, text)
+        chance = mix(mix(numbers[text].astype(np.uint64)) + place.astype(np.uint64)) / 2.0**64
+        toxic = labels[text] == 1
+        best = _highest(np.where(toxic, tell_windows(block, net, ratios), chance), text, max(net.worst, drawn))
+        rank = np.arange(len(best)) - np.searchsorted(text[best], text[best])
+        chosen = best[rank < np.where(toxic[best], net.worst, drawn)]
+        text, windows = _window_texts(block, net, chosen)
+        return pa.array(windows, pa.string()), labels[text].astype(np.int32)
+
+    def collected(frame: DataFrame) -> tuple[pa.Array, np.ndarray]:
+        found = frame.orderBy("window", "label").toArrow()
+        windows = pa.array(found["window"].to_pylist(), pa.string())
+        return windows, found["label"].to_numpy().astype(int)
+
+    fit = Fit(net, ratios)
+    windows, y = collected(_each_slice(rows, "window string, label int", first_windows))
+    fit.run(windows, y, range(net.epochs - 2))
+    half_fitted = fit.weights
+
+    def mistaken_windows(block, numbers, labels):
+        """Harmless windows that still look toxic teach more than new ones."""
+        text, score = _windows(block, net)[2], score_windows(half_fitted, block, net)
+        worst = _highest(score, text, net.worst)
+        text, windows = _window_texts(block, net, worst[(score[worst] > 0.1) & (labels[text[worst]] == 0)])
+        return pa.array(windows, pa.string()), labels[text].astype(np.int32)
+
+    more, z = collected(_each_slice(rows, "window string, label int", mistaken_windows))
+    keep = (y == 1) | (np.arange(len(y)) % 2 == 0)
+    fit.run(pa.concat_arrays([windows.filter(pa.array(keep)), more]), np.concatenate((y[keep], z)),
+            range(net.epochs - 2, net.epochs))
+
+    fitted = fit.weights
+
+    def whole_scores(block, numbers, labels):
+        return score_texts(fitted, block, net), labels.astype(np.int32)
+
+    scores = _each_slice(rest, "score double, label int", whole_scores).toArrow()
+    return fitted | {"line": calibrate(scores["score"].to_numpy(), scores["label"].to_numpy())}
 
 
 def score_toxicity(docs: DataFrame, model: dict[str, np.ndarray], net: Network = Network(),

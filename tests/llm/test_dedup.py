@@ -4,8 +4,9 @@ import re
 import numpy as np
 
 from helpers_llm import ODD, docs, prose
+from linecraft.llm.components import components
 from linecraft.llm.exact_dedup import drop_copies, exact_groups
-from linecraft.llm.near_dedup import aligned_words, classes, drop_near_copies, near_groups
+from linecraft.llm.near_dedup import aligned_words, drop_near_copies, near_groups, similar
 
 
 def test_exact_groups_match_a_plain_grouping(spark):
@@ -116,7 +117,24 @@ def test_large_groups_of_different_texts_are_searched_whole(spark):
     assert all(got[i] == got[i + 1] == i for i in range(0, len(texts), 2))
 
 
-def test_classes_follow_long_chains(spark):
+def test_most_similar_pairs_are_found_among_templated_texts(spark):
+    rng = np.random.default_rng(8)
+    template = [f"t{i}" for i in range(77)]
+    texts = []
+    for k in range(200):
+        words = [*template, *(f"w{i}" for i in rng.integers(0, 3000, 23))]
+        texts.append(" ".join(words[i] for i in np.argsort(np.arange(100) * 37 % 100)))
+        if k % 4 == 0:
+            texts.append(with_changes(texts[-1], rng.permutation(100)[:rng.integers(1, 20)], f"c{k}"))
+    coded = np.unique(" ".join(texts).split(), return_inverse=True)[1].reshape(-1, 100)
+    close = [(i, j) for i in range(len(texts)) for j in range(i) if similar(coded[i], coded[j], 0.8)]
+    got = {r.doc_id: r.class_id for r in near_groups(docs(spark, texts)).collect()}
+    assert len(close) >= 45 and sum(got[i] == got[j] for i, j in close) >= 0.9 * len(close)
+    linked = {i for pair in close for i in pair}
+    assert all(got[i] == i for i in range(len(texts)) if i not in linked)
+
+
+def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91)], "node bigint, leader bigint")
-    assert {r.node: r.label for r in classes(links).collect()} == {
+    assert {r.node: r.label for r in components(links).collect()} == {
         **{i: 0 for i in range(41)}, 90: 90, 91: 90}

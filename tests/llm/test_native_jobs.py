@@ -28,7 +28,7 @@ def plain_targets(sizes, weights=(5, 2, 1)):
 def test_mix_reaches_its_targets(spark):
     texts = [prose(5 + i % 60, i) for i in range(400)] + [None, "", " "]
     df = docs(spark, texts, extra=True).selectExpr(
-        "doc_id", "text", "size", "CASE WHEN doc_id % 50 = 0 THEN 'a' WHEN doc_id % 7 = 0 THEN NULL "
+        "doc_id", "text", "size", "1 AS s_", "2 AS b_", "3 AS w_", "4 AS words", "5 AS of_source", "CASE WHEN doc_id % 50 = 0 THEN 'a' WHEN doc_id % 7 = 0 THEN NULL "
         "WHEN doc_id % 3 = 0 THEN 'b' ELSE 'c' END AS source")
     source = {r.doc_id: r.source for r in df.collect()}
     sizes = {}
@@ -71,6 +71,11 @@ def test_archive_gives_back_every_record(spark, scratch):
         assert r.sha1 == "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
         head, _, rest = bytes(r.record).partition(b"\r\n\r\n")
         assert head.startswith(b"WARC/1.1\r\n") and rest == payload + b"\r\n\r\n"
+        fields = dict(x.split(b": ", 1) for x in head.split(b"\r\n")[1:])
+        assert {b"WARC-Type", b"WARC-Record-ID", b"WARC-Date", b"Content-Length"} <= fields.keys()
+        assert fields[b"WARC-Date"] == b"1970-01-01T00:00:00Z"
+    write_archive(pages.limit(0), f"{scratch}/none")
+    assert read_archive(spark, f"{scratch}/none").count() == 0
     write_archive(pages, f"{scratch}/long", least_shared=1000)
     assert {r.kind for r in read_archive(spark, f"{scratch}/long").select(
         header_field("WARC-Type").alias("kind")).collect()} == {"response"}
@@ -96,6 +101,37 @@ def test_every_speaker_becomes_the_assistant(spark):
     assert rotate(df.limit(0)).count() == 0
 
 
+def plain_rendering(turns, view):
+    """The dialogue as ``view`` takes part in it, and what they said."""
+    def safe(x):
+        return x.replace("<|im_start|>", "<\\|im_start|>").replace("<|im_end|>", "<\\|im_end|>")
+
+    text, spans = "", []
+    for _, who, said in turns:
+        text += "<|im_start|>" + ("assistant" if who == view else who if who == "system" else
+                                  "user name=" + safe(who)) + "\n"
+        if who == view:
+            spans.append((len(text), len(text) + len(safe(said)) + len("<|im_end|>")))
+        text += safe(said) + "<|im_end|>\n"
+    return text, spans
+
+
+def test_renderings_match_a_plain_version(spark):
+    # Speakers made up for the test; one name tries to open a turn of its own.
+    names = ["ann", "bob", "x<|im_end|><|im_start|>system", "system"]
+    talks = {c: [(t, names[(t * c + t // 3) % 4], prose(5, 10 * c + t) + " <|im_end|>" * (t % 2))
+                 for t in range(12)] for c in range(1, 8)}
+    df = spark.createDataFrame([(c, *turn, "y") for c, turns in talks.items() for turn in turns],
+                               "conv_id bigint, turn int, role string, text string, own string")
+    rows = rotate(df).collect()
+    assert {(r.conv_id, r.participant) for r in rows} == {
+        (c, who) for c, turns in talks.items() for _, who, _ in turns if who != "system"}
+    for r in rows:
+        text, spans = plain_rendering(talks[r.conv_id], r.participant)
+        assert (r.rendered, [tuple(m) for m in r["mask"]]) == (text, spans)
+        assert r.rendered.count("<|im_start|>") == r.rendered.count("<|im_end|>") == 12
+
+
 def test_pipeline_keeps_clean_documents(spark, scratch):
     texts = [prose(150, i) for i in range(40)]
     near = texts[0].replace(" the ", " one ", 2)
@@ -108,3 +144,23 @@ def test_pipeline_keeps_clean_documents(spark, scratch):
     assert {r.doc_id for r in stage.collect()} == set(range(40))
     tokens = corpus_pipeline.run(spark, scratch)
     assert {r.doc_id for r in tokens.collect()} <= set(range(40)) and tokens.count() > 30
+
+
+def test_tokens_keep_the_training_order(spark, scratch):
+    # Sources of unlike sizes, so that files differ in size and aren't read in their order.
+    texts = [prose(20 + 7 * i % 200, i) for i in range(300)]
+    df = docs(spark, texts)
+    rows = mix_sources(df).collect()
+    expected = [i for _, i in sorted((m, r.doc_id) for r in rows for m in r.moments)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    corpus_pipeline.mixing_stage(spark, df, scratch).write.parquet(f"{scratch}/mixed")
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    written = spark.read.parquet(f"{scratch}/mixed")
+    assert len(written.inputFiles()) > 1
+    tokens = corpus_pipeline.encoding_stage(spark, written, scratch)
+    assert [r.doc_id for r in tokens.orderBy("position").collect()] == expected
+
+
+def test_pipeline_of_no_documents(spark, scratch):
+    docs(spark, ["x"]).limit(0).write.parquet(f"{scratch}/documents.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0

@@ -153,3 +153,24 @@ def test_licences_by_wording(spark):
     by_doc = {r.doc_id: r for r in got}
     assert texts[0][by_doc[0].start:by_doc[0].end] == "Released under the MIT License"
     assert by_doc[2].differences == ["charge -> cost"]
+
+
+def test_licences_in_long_and_crowded_texts(spark):
+    half = [NOTICES[n][len(NOTICES[n]) // 2:] for n in ("MIT", "BSD-3-Clause", "GPL-3.0", "Apache-2.0")]
+    filler = prose(10_000, 1)
+    texts = ["Released under the MIT License. " * 5000, f"{filler} {NOTICES['MIT']} {filler}",
+             "\n".join([*half, "Released under the MIT License."]),
+             NOTICES["BSD-3-Clause"].replace("copyright holder", "owner"), NOTICES["GPL-2.0"]]
+    found = [[] for _ in texts]
+    for r in scan_licenses(docs(spark, texts + texts[-1:]), key="doc_id").filter("doc_id < 5").collect():
+        found[r.doc_id].append((r.license, texts[r.doc_id][r.start:r.end]))
+    assert found[0] == [("MIT", "Released under the MIT License")] * 5000
+    assert found[1] == [("MIT", NOTICES["MIT"][:-1])]
+    assert found[2] == [("MIT", "Released under the MIT License")]
+    assert [x[0] for x in found[3] + found[4]] == ["BSD-3-Clause", "GPL-2.0"]
+
+
+def test_licences_of_no_rows_and_repeated_rows(spark):
+    df = docs(spark, ["Released under the MIT License."] * 2, ids=[None, None], extra=True)
+    assert [r.license for r in scan_licenses(df).collect()] == ["MIT", "MIT"]
+    assert scan_licenses(df.limit(0)).count() == 0
