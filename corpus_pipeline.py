@@ -4,6 +4,10 @@ Five stages, each over all that the one before kept: quality rules, exact
 de-duplication, near de-duplication, mixing of sources and tokenizing. Every
 stage is written as Parquet under the cluster's shared checkpoint folder and read
 again by the next, so lost executors cost at most one stage.
+
+Null, empty and very short texts fail the quality rules. Of rows that repeat exactly one
+stays; documents with a null id or source are treated like others. An empty table gives
+an empty result, and further columns are carried up to the encoding.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linecraft.llm.curriculum import mixed
 from linecraft.llm.exact_dedup import drop_copies
@@ -41,8 +46,15 @@ def mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encoding_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents with the SentencePiece model in ``TOKENIZER_DIR``."""
-    return encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Encode the documents with the SentencePiece model in ``TOKENIZER_DIR``.
+
+    ``docs`` is read from the sorted files of the mixing stage. Spark reads files in any
+    order, so ``position`` keeps each row's place: sorted by it, rows are in training order.
+    """
+    file = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("bigint")
+    placed = docs.select("doc_id", "text", (file * 2**33 + F.col("_metadata.row_index")).alias("position"))
+    return encode_texts(placed, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"),
+                        keep=["position"])
 
 
 STAGES = [
