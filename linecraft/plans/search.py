@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecraft.functions.text import strip_cr, tokens
@@ -10,12 +10,7 @@ from linecraft.plans.record_sql import TOKENS_SQL
 from linecraft.plans.tables import load
 from linecraft.session import checkpoint_root, fresh_dir
 
-INDEX = "word string, file_name string, n bigint, files bigint, weight double, shelf int"
-SHELVES = 64
-
-
-def _shelf(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(SHELVES)).cast("int")
+INDEX = "word string, file_name string, n bigint, files bigint, weight double"
 
 
 def word_index(lines: DataFrame) -> DataFrame:
@@ -33,21 +28,25 @@ def word_index(lines: DataFrame) -> DataFrame:
     return counts.join(spread, "word").select("word", "file_name", "n", "files", weight.alias("weight"))
 
 
-def write_index(lines: DataFrame, path: str) -> None:
-    """Write the index to the new folder ``path``, spread over ``SHELVES`` folders by word."""
-    word_index(lines).withColumn("shelf", _shelf(F.col("word"))) \
-        .repartition("shelf").sortWithinPartitions("shelf", "word") \
-        .write.mode("errorifexists").partitionBy("shelf").parquet(path)
+def write_index(lines: DataFrame, path: str, rows_per_file: int = 2_000_000) -> None:
+    """Write the index to the new folder ``path``, sorted by word over files of about equal size.
+
+    So there are as many files, and tasks that write them, as the index needs. A word of
+    very many text files fills several.
+    """
+    index = word_index(lines).checkpoint()
+    n_files = 1 + index.count() // rows_per_file
+    index.repartitionByRange(n_files, "word", "file_name").sortWithinPartitions("word", "file_name") \
+        .write.mode("errorifexists").parquet(path)
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(INDEX).parquet(path).drop("shelf")
+    return spark.read.schema(INDEX).parquet(path)
 
 
 def look_up(spark: SparkSession, path: str, word: str) -> DataFrame:
-    """The files that hold ``word``; reads only the shelf it is on."""
-    return spark.read.schema(INDEX).parquet(path) \
-        .filter((F.col("shelf") == _shelf(F.lit(word))) & (F.col("word") == word)).drop("shelf")
+    """The files that hold ``word``; the least and greatest word of each part of a file tell which to read."""
+    return read_index(spark, path).filter(F.col("word") == word)
 
 
 def search_index_query(spark: SparkSession, folder: str) -> DataFrame:

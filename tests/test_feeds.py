@@ -5,8 +5,10 @@ All lines here are made up for the tests, malformed ones included.
 
 import datetime
 import itertools
+import glob
 import math
 
+import pyarrow.parquet as pq
 import pytest
 
 from linecraft.plans.feeds import load_feeds
@@ -49,16 +51,20 @@ def test_history_is_the_same_for_every_order_of_files(spark, scratch):
             ("Old", DAY[0], DAY[2]), ("New", DAY[2], DAY[3]), ("Old", DAY[3], None)]
 
 
-def test_word_lookup_reads_one_shelf(spark, scratch):
+def test_word_lookup_reads_a_small_part(spark, scratch):
     lines = lines_df(spark, ["a b  a", "c\r"], "f1").union(lines_df(spark, ["a", ""], "f2")) \
         .union(lines_df(spark, [" "], "f3"))
-    write_index(lines, f"{scratch}/index")
+    write_index(lines, f"{scratch}/index", rows_per_file=2)
     assert read_index(spark, f"{scratch}/index").count() == 4
     found = look_up(spark, f"{scratch}/index", "a")
     assert {(r.file_name, r.n, r.files) for r in found.collect()} == {("f1", 2, 2), ("f2", 1, 2)}
     assert found.agg({"weight": "max"}).first()[0] == pytest.approx(2 * math.log(3 / 2))
+    # The filter reaches the files, and every file holds its own range of words.
     plan = found._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(shelf" in plan
+    assert "PushedFilters: [IsNotNull(word), EqualTo(word,a)]" in plan
+    files = sorted(glob.glob(f"{scratch}/index/*.parquet"))
+    words = [[r["word"] for r in pq.read_table(f, columns=["word"]).to_pylist()] for f in files]
+    assert len(files) > 1 and sum(words, []) == sorted(sum(words, []))
 
 
 def test_pairs_need_a_share_of_all_users(spark):
