@@ -4,7 +4,7 @@ import os
 
 from linecraft.plans.greetings import folded_replies
 from linecraft.plans.words import word_count
-from linecraft.streaming import counts, greetings, ingest, top_rated
+from linecraft.streaming import bursts, counts, greetings, ingest, stalls, top_rated
 from linecraft.streaming.sinks import run_to_end
 
 from helpers import bag
@@ -156,3 +156,45 @@ def test_weekday_rollup_stream_quarantines_once(spark, scratch):
         run_to_end(query)
     assert bag(counts.current_weekday_rollup(spark, out).collect()) == [("N1", "MON", 4, 6)]
     assert [r.line for r in spark.read.parquet(q).collect()] == ["junk"]
+
+
+def test_stalled_calls_are_reported_once_per_silence(spark, scratch):
+    feed = Feed(spark, f"{scratch}/in", REQ_SCHEMA)
+    found = []
+    batches = [
+        # Call 1 goes silent; call 2 completes; call 3 pauses for exactly an hour.
+        [req(1, 0, "a"), req(2, 0, "b"), req(2, 1, end=True, minute=1), req(3, 0, "c"), req(3, 1, "d", minute=60)],
+        # Only another call's message moves the clock on.
+        [req(4, 0, "x", minute=70)],
+        # Call 1 resumes, with a name that came before, and goes silent again inside one batch.
+        [req(1, 0, "a", minute=200), req(1, 1, "e", minute=201), req(1, 2, err=True, minute=300)],
+    ]
+    for rows in batches:
+        feed.add(rows)
+        run_to_end(stalls.start_stalled_calls(feed.stream(), f"{scratch}/out", f"{scratch}/ckpt"))
+        found.append(sorted((r.call_id, (r.silent_since - T0).total_seconds() / 60, r.names)
+                            for r in spark.read.parquet(f"{scratch}/out").collect()))
+    assert found[0] == []
+    assert found[1] == [(1, 0, 1)]
+    assert found[2] == [(1, 0, 1), (1, 201, 2), (3, 60, 2), (4, 70, 1)]
+
+
+def test_late_ratings_withdraw_a_burst(spark, scratch):
+    feed = Feed(spark, f"{scratch}/in", "file_name string, arrived_at timestamp, line string")
+    day = 86400
+    epoch = int(T0.replace(tzinfo=datetime.timezone.utc).timestamp())
+
+    def file(name, n, made, arrived):
+        return [(name, T0 + datetime.timedelta(days=arrived), f"{i}::5::4::{epoch + made * day}") for i in range(n)]
+
+    out = []
+    for rows in (file("a", 20, 10, 11), file("b", 20, 8, 12), file("c", 9, -30, 13)):
+        feed.add(rows)
+        run_to_end(bursts.start_rating_hours(feed.stream(), f"{scratch}/out", f"{scratch}/ckpt"))
+        out.append({(r.window_start, r.n, r.before) for r in bursts.current_bursts(spark, f"{scratch}/out").collect()})
+    start = T0 + datetime.timedelta(days=10)
+    assert {w for w, *_ in out[0]} == {start - datetime.timedelta(hours=h) for h in range(24)}
+    # The late ratings are as many, two days earlier: the first burst is none, theirs is one.
+    assert {w for w, *_ in out[1]} == {start - datetime.timedelta(days=2, hours=h) for h in range(24)}
+    # Ratings made more than thirty days before they arrive don't count.
+    assert out[2] == out[1]
