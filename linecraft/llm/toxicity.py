@@ -63,9 +63,13 @@ _LOWER[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = 0x20
 
 def _rows(block: TextBlock, net: Network) -> tuple[np.ndarray, np.ndarray]:
     """Embedding rows: one per word, and one per byte for the trigram around it."""
-    low = np.concatenate(([0x20], _LOWER[block.data], [0x20])).astype(np.uint32)
-    tri = (low[:-2] * np.uint32(0x9E3779B1)) ^ (low[1:-1] * np.uint32(0x85EBCA77)) \
-        ^ (low[2:] * np.uint32(0xC2B2AE3D))
+    low = _LOWER[block.data].astype(np.uint32)
+    before = np.concatenate(([0x20], low))[:-1].astype(np.uint32)
+    after = np.concatenate((low, [0x20]))[1:].astype(np.uint32)
+    # A text's first and last byte have no neighbour in the next text.
+    filled = block.offsets[:-1] < block.offsets[1:]
+    before[block.offsets[:-1][filled]] = after[block.offsets[1:][filled] - 1] = 0x20
+    tri = (before * np.uint32(0x9E3779B1)) ^ (low * np.uint32(0x85EBCA77)) ^ (after * np.uint32(0xC2B2AE3D))
     tri = (tri ^ (tri >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
     return ((block.word_hash % np.uint64(net.word_rows)).astype(np.int64),
             ((tri >> np.uint32(12)) % np.uint32(net.char_rows)).astype(np.int64))
@@ -295,7 +299,9 @@ def calibrate(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
     for _ in range(30):
         p = _sigmoid(x @ line)
         bend = (x * (p * (1 - p))[:, None]).T @ x + np.diag([0.1, 0.01])
-        line = line + np.linalg.solve(bend, x.T @ (labels - p) - np.array([0.1 * (line[0] - 1), 0.01 * line[1]]))
+        step = np.linalg.solve(bend, x.T @ (labels - p) - np.array([0.1 * (line[0] - 1), 0.01 * line[1]]))
+        # Where all scores are far from the middle, a full step would leap over the best line.
+        line = line + np.clip(step, -1, 1)
     return line if line[0] > 0 else start
 
 
