@@ -84,6 +84,7 @@ def trip_forecast(daily: DataFrame, today: datetime.date, path: str) -> DataFram
 def trip_forecast_query(spark: SparkSession, folder: str) -> DataFrame:
     lines = load(spark, folder, "trip_lines")
     daily = scan_activity(lines).records.groupBy("base", "day").agg(F.sum("trips").alias("trips"))
-    day = F.date_add(F.lit(datetime.date(1970, 1, 1)), F.floor(F.unix_micros(F.max("arrived_at")) / 86_400_000_000).cast("int"))
+    latest = F.floor(F.unix_micros(F.max("arrived_at")) / 86_400_000_000)
+    day = F.date_add(F.lit(datetime.date(1970, 1, 1)), latest.cast("int"))
     today = lines.agg(day).first()[0] or datetime.date(1970, 1, 1)
     return trip_forecast(daily, today, fresh_dir(spark, "trip_forecast"))

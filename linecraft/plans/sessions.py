@@ -57,9 +57,11 @@ def rating_sessions_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 RATING_SESSIONS_SQL = f"""WITH {RATINGS_SQL},
-timed AS (SELECT user_id, item_id, timezone('UTC', {rating_time_sql()}) AS rated_at FROM ratings WHERE user_id IS NOT NULL),
-marked AS (SELECT *, coalesce(rated_at > lag(rated_at) OVER (PARTITION BY user_id ORDER BY rated_at) + INTERVAL 30 MINUTE, true)
-                     AS starts FROM timed WHERE rated_at IS NOT NULL),
+timed AS (SELECT user_id, item_id, timezone('UTC', {rating_time_sql()}) AS rated_at FROM ratings
+          WHERE user_id IS NOT NULL),
+marked AS (SELECT *, coalesce(
+            rated_at > lag(rated_at) OVER (PARTITION BY user_id ORDER BY rated_at) + INTERVAL 30 MINUTE, true) AS starts
+           FROM timed WHERE rated_at IS NOT NULL),
 numbered AS (SELECT *, sum(starts::INTEGER) OVER (PARTITION BY user_id ORDER BY rated_at) AS session FROM marked)
 SELECT user_id, min(rated_at) AS started_at, max(rated_at) AS ended_at, count(*) AS n, count(DISTINCT item_id) AS items
 FROM numbered GROUP BY user_id, session"""

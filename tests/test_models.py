@@ -11,7 +11,8 @@ from linecraft.plans import forecast, tastes
 def test_users_of_one_taste_share_a_group(spark, scratch):
     tags = [f"t{i}" for i in range(8)]
     catalog = spark.createDataFrame([(i, f"{tags[i]}|common|{tags[i]}|") for i in range(8)], "item_id bigint, tags string")
-    ratings = [(u, u % 8, 3.0) for u in range(160)] * 3 + [(u, (u + 1) % 8, 3.0) for u in range(0, 160, 3)] + [(None, 1, 2.0)]
+    ratings = [(u, u % 8, 3.0) for u in range(160)] * 3 + [(None, 1, 2.0)]
+    ratings += [(u, (u + 1) % 8, 3.0) for u in range(0, 160, 3)]
     profiles = tastes.tag_profiles(catalog, spark.createDataFrame(ratings, "user_id bigint, item_id bigint, rating double"))
     rows = tastes.taste_groups(profiles, f"{scratch}/groups").collect()
     group = {r.user_id: r.group_id for r in rows}
@@ -26,7 +27,8 @@ def test_users_of_one_taste_share_a_group(spark, scratch):
 def test_forecast_learns_levels_and_weekdays(spark, scratch):
     rng = np.random.default_rng(1)
     today = datetime.date(2024, 12, 15)
-    rows = [(f"b{b}", today - datetime.timedelta(days=d), int(100 * (b + 1) * (1.5 if d % 7 < 2 else 0.8) + rng.normal(0, 5)))
+    rows = [(f"b{b}", today - datetime.timedelta(days=d),
+             int(100 * (b + 1) * (1.5 if d % 7 < 2 else 0.8) + rng.normal(0, 5)))
             for b in range(6) for d in range(200) if b or d < 20]
     table = forecast.trip_forecast(spark.createDataFrame(rows, "base string, day date, trips bigint"), today, scratch)
     got = table.collect()

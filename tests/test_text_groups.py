@@ -66,8 +66,8 @@ def plain_groups(items):
 def test_titles_with_one_typing_error_are_grouped(spark):
     # Titles made up for the test, with typing errors.
     titles = ["The Sea", "the  sea ", "The Sera", "The era", "The Tea", "Rocket 2", "Rocket 3", "Rockets 2", "Roket 2",
-              "ab", "ba", "a", "b", "", None, " ", "é", "Éé", "Alone in the Dark", "Alone in teh Dark", "Part 12", "Part 1 2",
-              "Part 21"]
+              "ab", "ba", "a", "b", "", None, " ", "é", "Éé", "Alone in the Dark", "Alone in teh Dark", "Part 12",
+              "Part 1 2", "Part 21"]
     items = list(enumerate(titles, 10))
     df = spark.createDataFrame(items, "item_id bigint, title string")
     assert bag(catalog_duplicates(df).collect()) == bag(plain_groups(items))
