@@ -28,7 +28,8 @@ def plain_targets(sizes, weights=(5, 2, 1)):
 def test_mix_reaches_its_targets(spark):
     texts = [prose(5 + i % 60, i) for i in range(400)] + [None, "", " "]
     df = docs(spark, texts, extra=True).selectExpr(
-        "doc_id", "text", "size", "1 AS s_", "2 AS b_", "3 AS w_", "4 AS words", "5 AS of_source", "CASE WHEN doc_id % 50 = 0 THEN 'a' WHEN doc_id % 7 = 0 THEN NULL "
+        "doc_id", "text", "size", "1 AS s_", "2 AS b_", "3 AS w_", "4 AS words", "5 AS of_source",
+        "CASE WHEN doc_id % 50 = 0 THEN 'a' WHEN doc_id % 7 = 0 THEN NULL "
         "WHEN doc_id % 3 = 0 THEN 'b' ELSE 'c' END AS source")
     source = {r.doc_id: r.source for r in df.collect()}
     sizes = {}
