@@ -48,7 +48,7 @@ def read_version(spark: SparkSession, store: str, schema: T.StructType) -> tuple
     return table.select(*[f.name for f in schema.fields]), version
 
 
-def _write_version(df: DataFrame, store: str) -> int:
+def write_version(df: DataFrame, store: str) -> int:
     """Write the next version. Of two merges at once, the second finds the folder taken and fails."""
     version = max(_versions(df.sparkSession, store), default=0) + 1
     df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true") \
@@ -86,7 +86,7 @@ def merge_word_counts(spark: SparkSession, lines: DataFrame, store: str) -> int:
              .unionByName(files.select(F.lit(None).cast("string").alias("word"),
                                        F.lit(None).cast("bigint").alias("n"),
                                        "merged_file")))
-    return _write_version(table, store)
+    return write_version(table, store)
 
 
 def stored_word_counts(spark: SparkSession, store: str) -> DataFrame:
@@ -134,7 +134,7 @@ def merge_catalog(spark: SparkSession, lines: DataFrame, store: str, quarantine:
     table = newest_records(candidates, "item_id", *(["arrived_at"] if history else []))
     # Rejects first: a merge that fails after them runs again and replaces them.
     scan.rejects.write.mode("overwrite").parquet(os.path.join(quarantine, f"after={version}"))
-    return _write_version(
+    return write_version(
         table.unionByName(merged.unionByName(new_files), allowMissingColumns=True)
         .select(*CATALOG_STORE.fieldNames()), store)
 

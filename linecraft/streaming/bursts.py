@@ -25,7 +25,8 @@ def start_rating_hours(rating_lines: DataFrame, path: str, checkpoint: str, days
     counts = timed.filter(timely).withWatermark("rated_at", f"{int(days)} days") \
         .groupBy("item_id", F.window("rated_at", "1 hour")).agg(F.count(F.lit(1)).alias("n"))
     hour = F.floor(F.unix_seconds("window.start") / 3600)
-    return update_log(counts.select("item_id", hour.alias("hour"), "n"), path, checkpoint, trigger)
+    return update_log(counts.select("item_id", hour.alias("hour"), "n"), path, ["item_id", "hour"],
+                      checkpoint, trigger)
 
 
 def current_bursts(spark: SparkSession, path: str, least: int = 20, hours: int = 24, before: int = 168) -> DataFrame:

@@ -18,7 +18,7 @@ def start_daily_chart(rating_lines: DataFrame, path: str, checkpoint: str, trigg
     """Maintain the number of ratings per day (UTC, of the rating time) and item."""
     timed = rating_times(rating_lines, keep=()).filter(F.col("rated_at").isNotNull())
     counts = timed.groupBy(F.col("rated_day").alias("day"), "item_id").agg(F.count(F.lit(1)).alias("n"))
-    return update_log(counts, path, checkpoint, trigger)
+    return update_log(counts, path, ["day", "item_id"], checkpoint, trigger)
 
 
 def current_daily_chart(spark: SparkSession, path: str, catalog: DataFrame, k: int = 10) -> DataFrame:

@@ -18,7 +18,7 @@ from linecraft.streaming.sinks import append_parquet, latest, update_log
 
 def start_word_count(lines: DataFrame, path: str, checkpoint: str, trigger=None):
     """Maintain token counts of a stream of lines (``line`` column)."""
-    return update_log(word_count(lines), path, checkpoint, trigger)
+    return update_log(word_count(lines), path, ["word"], checkpoint, trigger)
 
 
 def current_word_count(spark: SparkSession, path: str) -> DataFrame:
@@ -33,7 +33,8 @@ def start_weekday_rollup(lines: DataFrame, path: str, quarantine: str, checkpoin
     rejected lines (stateless, appended once each to ``quarantine``).
     """
     scan = scan_activity(lines)
-    totals = update_log(weekday_rollup(scan.records), path, f"{checkpoint}/totals", trigger)
+    totals = update_log(weekday_rollup(scan.records), path, ["base", "weekday"], f"{checkpoint}/totals",
+                        trigger)
     rejects = append_parquet(scan.rejects, quarantine, f"{checkpoint}/rejects", trigger)
     return totals, rejects
 

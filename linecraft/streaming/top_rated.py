@@ -24,7 +24,7 @@ def start_top_rated(catalog_lines: DataFrame, rating_lines: DataFrame, totals: s
     """Start both feeding queries; returns them as a pair."""
     ratings = scan_ratings(rating_lines).records
     records = filter_contains(scan_catalog(catalog_lines).records, "tags", tag)
-    q_totals = update_log(item_totals(ratings), totals, f"{checkpoint}/totals", trigger)
+    q_totals = update_log(item_totals(ratings), totals, ["item_id"], f"{checkpoint}/totals", trigger)
     q_records = append_parquet(records.select("item_id", "title"), matches,
                                f"{checkpoint}/records", trigger)
     return q_totals, q_records

@@ -1,10 +1,11 @@
 import datetime
 import os
+import re
 
 
 from linecraft.plans.greetings import folded_replies
 from linecraft.plans.words import word_count
-from linecraft.streaming import bursts, counts, greetings, ingest, stalls, top_rated
+from linecraft.streaming import bursts, counts, greetings, ingest, sinks, stalls, top_rated
 from linecraft.streaming.sinks import run_to_end
 
 from helpers import bag
@@ -198,3 +199,24 @@ def test_late_ratings_withdraw_a_burst(spark, scratch):
     assert {w for w, *_ in out[1]} == {start - datetime.timedelta(days=2, hours=h) for h in range(24)}
     # Ratings made more than thirty days before they arrive don't count.
     assert out[2] == out[1]
+
+
+def test_snapshots_shorten_what_readers_need(spark, scratch):
+    feed = Feed(spark, f"{scratch}/in", "w string")
+    expected = {}
+
+    def run():
+        words = feed.stream().groupBy("w").count()
+        run_to_end(sinks.update_log(words, f"{scratch}/out", ["w"], f"{scratch}/ckpt", fold_every=3))
+        return sinks.latest(spark, f"{scratch}/out", "w string", "count bigint")
+
+    for i in range(8):
+        rows = [(w,) for w in ("all", f"w{i % 3}", f"once{i}")]
+        feed.add(rows)
+        for w, in rows:
+            expected[w] = expected.get(w, 0) + 1
+        if i in (1, 4, 7):
+            # Each run resumes from the checkpoint.
+            assert {r.w: r["count"] for r in run().collect()} == expected
+    plan = run()._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[isnotnull\(batch_id#\d+L?\), \(batch_id#\d+L? > 5\)\]", plan)
