@@ -67,8 +67,7 @@ class PieceModel:
         self.worst = min(self.scores.values(), default=0.0) - 10
         self.names = [p.piece for p in model.pieces]
         self._apart = Known(self._stay_apart)
-        # Token ids of words and chunks, as the bytes of 32-bit integers.
-        self._words = Known(self._encode_word)
+        # Token ids of chunks and of the words in them, as the bytes of 32-bit integers.
         self._chunks = Known(self._encode_chunk)
         # Whether all words encoded since this was last set decode to themselves.
         self._faithful = True
@@ -165,13 +164,12 @@ class PieceModel:
         if b"".join(map(self.surface.__getitem__, ids)) != word.replace(SPACE, " ").encode():
             # Not remembered, so that every text with this word is noticed.
             self._faithful = False
-        elif len(word) < 50 and len(self._words) < CACHED_CHUNKS:
-            self._words[word] = ids.tobytes()
         return ids.tobytes()
 
     def _encode_chunk(self, chunk: str) -> bytes:
         before, self._faithful = self._faithful, True
-        ids = b"".join(map(self._words.__getitem__, self._split_words(chunk)))
+        words = self._split_words(chunk)
+        ids = self._encode_word(chunk) if len(words) == 1 else b"".join(map(self._chunks.__getitem__, words))
         if self._faithful and len(chunk) < 50 and len(self._chunks) < CACHED_CHUNKS:
             self._chunks[chunk] = ids
         self._faithful &= before
@@ -181,9 +179,8 @@ class PieceModel:
         """Token ids of a text, and whether they decode to it; an empty text has none."""
         if not text:
             return array("i"), True
-        for known in (self._words, self._chunks):
-            if len(known) >= CACHED_CHUNKS:
-                known.clear()
+        if len(self._chunks) >= CACHED_CHUNKS:
+            self._chunks.clear()
         self._faithful = True
         chunks = self._split(self.prefix + text.replace(" ", SPACE))
         ids = array("i", b"".join(map(self._chunks.__getitem__, chunks)))
