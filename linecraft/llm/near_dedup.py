@@ -6,10 +6,9 @@ are told apart by their occurrence number. Texts that agree in a sketch value ar
 group, and each is compared with the group's leader, the member that meets most others.
 Links stand only if the aligned words make up most of the longer text.
 
-Groups that this leaves in several classes often owe their size to wording that very
-many texts share. Their members are searched once more, by the runs that few of them
-have in common, and in large groups by further leaders. So comparisons grow with the
-number of texts and not with the square of a group. Linked documents form classes.
+In groups that this leaves in several classes, every two members of different classes
+are compared by a sample of their runs, and aligned if they share enough of it. That
+takes one product of small matrices per group. Linked documents form classes.
 """
 
 from __future__ import annotations
@@ -28,6 +27,10 @@ from linecraft.llm.spans import TextBlock, mix, text_slices
 from linecraft.operators.graph import components
 from linecraft.session import checkpoint_root, fresh_dir
 
+# Sampled runs are counted in so many bins, and so many texts of a group meet at once.
+BINS = 1024
+PART_ROWS = 2048
+
 
 @dataclass(frozen=True)
 class NearCopies:
@@ -44,9 +47,7 @@ class NearCopies:
     runs_per_sketch: int = 3
     # Texts up to this length have so few runs that they also get sketches of one run less.
     short_words: int = 64
-    # A run that more texts share says little about any two of them.
-    rare: int = 128
-    # About how many of a text's runs take part in the search by rare runs. The least
+    # About how many of a text's runs are compared before the texts are aligned. The least
     # similar copies share six tenths of them, most others far less than ``evidence``.
     run_sample: int = 96
     evidence: float = 0.25
@@ -231,7 +232,7 @@ def _open_groups(groups: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _sampled_runs(nodes: DataFrame, rows: DataFrame, how: NearCopies) -> DataFrame:
-    """Each node with a sample of its runs as ``bucket``: those with the smallest hashes.
+    """Each node with the number of its sampled runs, those with the smallest hashes, and their bins.
 
     The hash below which a run is taken depends on the text's length only, so near
     copies take the same ones.
@@ -239,7 +240,7 @@ def _sampled_runs(nodes: DataFrame, rows: DataFrame, how: NearCopies) -> DataFra
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             taken = []
-            for codes in batch.column(3).to_pylist():
+            for codes in batch.column(1).to_pylist():
                 words = np.frombuffer(codes, np.uint16).astype(np.uint64)
                 n = len(words) - how.run_words + 1
                 keys = np.zeros(n, np.uint64)
@@ -247,35 +248,42 @@ def _sampled_runs(nodes: DataFrame, rows: DataFrame, how: NearCopies) -> DataFra
                     keys = keys << np.uint64(16) | words[i:i + n]
                 keys = np.unique(mix(keys + np.uint64(1)))
                 taken.append(keys[:np.searchsorted(keys, min(how.run_sample / n, 1) * float(2**64 - 2**12))])
-            sizes = np.array(list(map(len, taken)))
-            at = pa.array(np.repeat(np.arange(len(taken)), sizes))
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(i).take(at) for i in range(3)), pa.array(np.repeat(sizes, sizes)),
-                 pa.array(np.concatenate([*taken, np.zeros(0, np.uint64)]).view(np.int64))],
-                names=["node", "n_words", "label", "n_runs", "bucket"])
+                [batch.column(0), pa.array([len(keys) for keys in taken], pa.int64()),
+                 pa.array([(keys % np.uint64(BINS)).astype(np.uint16).tobytes() for keys in taken], pa.binary())],
+                names=["node", "n_runs", "bins"])
 
-    codes = rows.select(F.col("row").alias("node"), "codes")
-    return nodes.join(codes, "node").select("node", "n_words", "label", "codes") \
-        .mapInArrow(run, "node bigint, n_words bigint, label bigint, n_runs bigint, bucket bigint")
+    return nodes.join(rows.select(F.col("row").alias("node"), "codes"), "node").select("node", "codes") \
+        .mapInArrow(run, "node bigint, n_runs bigint, bins binary")
 
 
-def _sharing_rare_runs(nodes: DataFrame, rows: DataFrame, how: NearCopies) -> DataFrame:
-    """Pairs of different classes that share a rare run and may share enough runs in all.
+def _sharing_runs(groups: DataFrame, rows: DataFrame, how: NearCopies) -> DataFrame:
+    """All pairs of a group that are in different classes and may share enough runs.
 
-    Common runs aren't looked up; a pair gets the benefit of the doubt for as many as
-    both have.
+    Runs are counted in bins, and the product of two texts' counts is never less than the
+    number of runs they share. Large groups are cut into parts, and each two parts meet in
+    a task of their own, so no task holds more than two parts.
     """
-    runs = _groups(_sampled_runs(nodes, rows, how))
-    common = runs.groupBy("node").agg(F.count_if(F.col("size") > how.rare).alias("common"))
-    rare = runs.filter(F.col("size") <= how.rare).drop("size")
-    other = rare.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "n_words", "label", "n_runs")])
-    met = rare.join(other, "bucket").filter("node < other_node and label != other_label") \
-        .filter(_alike("n_words", "other_n_words", how)) \
-        .groupBy("node", "other_node").agg(F.count(F.lit(1)).alias("shared"),
-                                           F.min(F.least("n_runs", "other_n_runs")).alias("n_runs"))
-    return met.join(common, "node").join(common.toDF("other_node", "other_common"), "other_node") \
-        .filter(F.col("shared") + F.least("common", "other_common") >= how.evidence * F.col("n_runs")) \
-        .select("node", F.col("other_node").alias("leader"))
+    def meet(table: pa.Table) -> pa.Table:
+        node, length, label, runs, part = (table[c].to_numpy() for c in ("node", "n_words", "label", "n_runs", "part"))
+        sizes = [len(b) // 2 for b in table["bins"].to_pylist()]
+        counts = np.zeros((len(node), BINS), np.float32)
+        np.add.at(counts, (np.repeat(np.arange(len(node)), sizes),
+                           np.frombuffer(b"".join(table["bins"].to_pylist()), np.uint16)), 1)
+        low, high = (np.flatnonzero(part == table[c][0].as_py()) for c in ("low", "high"))
+        a, b = np.nonzero(counts[low] @ counts[high].T >= how.evidence * np.minimum.outer(runs[low], runs[high]))
+        a, b = low[a], high[b]
+        near = np.minimum(length[a], length[b]) >= how.similarity * np.maximum(length[a], length[b])
+        keep = near & (label[a] != label[b]) & ((part[a] != part[b]) | (node[a] < node[b]))
+        return pa.table({"node": node[a[keep]], "leader": node[b[keep]]})
+
+    sampled = _sampled_runs(groups.select("node").distinct(), rows, how)
+    parts = F.ceil(F.col("size") / PART_ROWS)
+    dealt = groups.withColumn("part", F.pmod(F.xxhash64("node"), parts)) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1))) \
+        .select("bucket", "node", "n_words", "label", "part", F.least("part", "other").alias("low"),
+                F.greatest("part", "other").alias("high"))
+    return dealt.join(sampled, "node").groupBy("bucket", "low", "high").applyInArrow(meet, "node bigint, leader bigint")
 
 
 def find_classes(rows: DataFrame, how: NearCopies) -> DataFrame:
@@ -295,10 +303,7 @@ def find_classes(rows: DataFrame, how: NearCopies) -> DataFrame:
     labels = _joined(labels, _confirmed(_across(led, labels), rows, how.similarity))
 
     unsettled = _open_groups(groups, labels)
-    pairs = _sharing_rare_runs(unsettled.select("node", "n_words", "label").distinct(), rows, how)
-    # Texts of a large group may have nothing but common runs.
-    others = _with_leader(unsettled.filter(F.col("size") > how.rare), F.xxhash64("node", "bucket"), how)
-    pairs = _across(pairs.unionByName(others.select("node", "leader")), labels)
+    pairs = _sharing_runs(unsettled, rows, how).distinct()
     return _joined(labels, _confirmed(pairs, rows, how.similarity))
 
 

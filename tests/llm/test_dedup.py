@@ -134,6 +134,21 @@ def test_most_similar_pairs_are_found_among_templated_texts(spark):
     assert all(got[i] == i for i in range(len(texts)) if i not in linked)
 
 
+def test_copies_are_found_where_many_texts_share_every_run(spark):
+    rng = np.random.default_rng(9)
+    # Ten passages in four versions each, which begin and end alike.
+    versions = [[f"a{p} " + " ".join(f"p{p}v{v}w{i}" for i in range(10)) + f" z{p}" for v in range(4)] for p in range(10)]
+    chosen = np.unique(rng.integers(0, 4, (600, 10)), axis=0)
+    texts = [" ".join(versions[p][v] for p, v in enumerate(row)) for row in chosen]
+    # Passages that differ still share two of their twelve words.
+    close = [(i, j) for i in range(len(texts)) for j in range(i)
+             if 120 - 10 * (chosen[i] != chosen[j]).sum() >= 96]
+    got = {r.doc_id: r.class_id for r in near_groups(docs(spark, texts)).collect()}
+    assert len(close) >= 30 and all(got[i] == got[j] for i, j in close)
+    linked = {i for pair in close for i in pair}
+    assert all(got[i] == i for i in range(len(texts)) if i not in linked)
+
+
 def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91)], "node bigint, leader bigint")
     assert {r.node: r.label for r in components(links).collect()} == {
