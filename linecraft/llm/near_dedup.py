@@ -124,10 +124,17 @@ def aligned_words(a: np.ndarray, b: np.ndarray, band: int) -> int:
     return total + width - row.bit_count()
 
 
+def _common_words(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words two texts share in any order; never less than their aligned words."""
+    place = np.unique(np.concatenate((a, b)), return_inverse=True)[1]
+    n = len(a) + len(b)
+    return int(np.minimum(np.bincount(place[:len(a)], minlength=n), np.bincount(place[len(a):], minlength=n)).sum())
+
+
 def similar(a: np.ndarray, b: np.ndarray, least: float) -> bool:
     """Whether the aligned words make up at least ``least`` of the longer text."""
     longer = max(len(a), len(b))
-    if min(len(a), len(b)) < least * longer:
+    if min(len(a), len(b)) < least * longer or _common_words(a, b) < least * longer:
         return False
     # Aligned words stand no further apart than the words left out of either text.
     band = int((1 - least) * longer) + 1
