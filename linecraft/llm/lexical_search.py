@@ -36,6 +36,8 @@ STEPS = (1, 2, 4, 8, 16)
 HASHES = 3
 BLOCK_BYTES = 1 << 23
 DOCS_PER_BLOCK = 2048
+# Rows take megabytes, and writers and readers hold a whole row group: it ends at this size.
+ROW_GROUP_BYTES = 1 << 24
 # Queries are answered this many at a time, which bounds what the tasks are sent.
 QUERIES_AT_ONCE = 1000
 
@@ -104,7 +106,8 @@ def write_index(docs: DataFrame, path: str, key: str = "doc_id", text: str = "te
                         names=schema.fieldNames())
 
     docs.select(key, text).mapInArrow(run, schema) \
-        .write.option("compression", "zstd").parquet(path)
+        .write.option("compression", "zstd").option("parquet.block.size", ROW_GROUP_BYTES) \
+        .option("parquet.page.size.row.check.min", 1).option("parquet.page.size.row.check.max", 1).parquet(path)
 
 
 @dataclass

@@ -1,7 +1,9 @@
+import glob
 import math
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 
 from helpers_llm import ODD, docs, prose
 from linecraft.llm import lexical_search
@@ -79,3 +81,12 @@ def test_no_documents_or_no_queries(spark, scratch):
     for name, these, those in (("a", df.limit(0), items), ("b", df, items.limit(0))):
         write_index(these, f"{scratch}/{name}")
         assert search(spark.read.parquet(f"{scratch}/{name}"), those).count() == 0
+
+
+def test_large_index_rows_get_row_groups_of_their_own(spark, scratch, monkeypatch):
+    monkeypatch.setattr(lexical_search, "ROW_GROUP_BYTES", 1 << 16)
+    monkeypatch.setattr(lexical_search, "BLOCK_BYTES", 1 << 17)
+    write_index(docs(spark, [prose(2000, i) for i in range(60)]).coalesce(1), f"{scratch}/index")
+    groups = [pq.ParquetFile(f).metadata for f in glob.glob(f"{scratch}/index/*.parquet")]
+    assert sum(g.num_rows for g in groups) >= 4
+    assert all(g.row_group(i).num_rows == 1 for g in groups for i in range(g.num_row_groups))
