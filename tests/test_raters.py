@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from linecraft.plans import facts, recommend, sessions
 from linecraft.plans.stored import catalog_versions
@@ -102,3 +103,17 @@ def test_recommendations_in_blocks_and_with_few_candidates(spark, scratch, taste
     assert bag(whole) == bag(parts)
     few = recommend.recommend(tastes, catalog.orderBy("item_id").limit(3), f"{scratch}/model").collect()
     assert max(Counter(r.user_id for r in few).values()) <= 3
+
+
+def test_later_items_are_offered_only_to_users_whom_they_can_please(spark, scratch, tastes, monkeypatch):
+    # Every ninth item is liked by all, so nobody's best three are among the others.
+    rows = tastes.withColumn("rating", F.when(F.col("item_id") % 9 == 0, 90.0).otherwise(F.col("rating")))
+    recommend.learn(rows, f"{scratch}/model", strength=5.0)
+    catalog = rows.select("item_id").distinct()
+    whole = recommend.recommend(rows, catalog, f"{scratch}/model", 1).collect()
+    offered = []
+    score = recommend._best_of
+    monkeypatch.setattr(recommend, "_best_of", lambda items, *rest: offered.append(items.num_rows) or score(items, *rest))
+    monkeypatch.setattr(recommend, "ITEMS_AT_ONCE", 7)
+    assert bag(recommend.recommend(rows, catalog, f"{scratch}/model", 1).collect()) == bag(whole)
+    assert sum(offered) <= 28 < catalog.count()
