@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -34,20 +35,23 @@ def _watch(patience: int):
             # The stall is reported; the next message starts a new silence.
             state.update((list(spans), end_seq, closed, None))
         else:
-            rows = pd.concat(list(frames))
-            for at, group in rows.groupby("at"):
+            # Most calls have a few rows, for which plain tuples take far less time than data frames.
+            rows = sorted(row for frame in frames
+                          for row in zip(*(frame[c].tolist() for c in ("at", "seq", "is_end", "is_error"))))
+            for at, group in groupby(rows, lambda row: row[0]):
                 if latest is not None and not closed and at > latest + patience:
                     stalls.append((key[0], latest, len(names)))
-                name = ~(group["is_end"] | group["is_error"])
-                names.update(group["seq"][name].tolist())
-                ends = group["seq"][group["is_end"] & ~group["is_error"]]
-                if len(ends):
-                    end_seq = min(ends.min(), ends.min() if end_seq is None else end_seq)
-                closed |= bool(group["is_error"].any()) or (
+                for _, seq, is_end, is_error in group:
+                    if is_error:
+                        closed = True
+                    elif is_end:
+                        end_seq = seq if end_seq is None else min(end_seq, seq)
+                    else:
+                        names.add(seq)
+                closed = closed or (
                     end_seq is not None and len(names) >= end_seq and names.issuperset(range(end_seq)))
                 latest = at
-            latest = int(latest)
-            state.update(([] if closed else _spans(names), None if end_seq is None else int(end_seq), closed, latest))
+            state.update(([] if closed else _spans(names), end_seq, closed, latest))
             if not closed:
                 state.setTimeoutTimestamp((latest + patience) // 1000)
         if stalls:

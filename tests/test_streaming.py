@@ -1,7 +1,9 @@
 import datetime
 import os
 import re
+import time
 
+import pandas as pd
 
 from linecraft.plans.greetings import folded_replies
 from linecraft.plans.words import word_count
@@ -220,3 +222,21 @@ def test_snapshots_shorten_what_readers_need(spark, scratch):
             assert {r.w: r["count"] for r in run().collect()} == expected
     plan = run()._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[isnotnull\(batch_id#\d+L?\), \(batch_id#\d+L? > 5\)\]", plan)
+
+
+def test_a_call_of_many_arrivals_takes_little_time():
+    class State:
+        exists = hasTimedOut = False
+
+        def update(self, value):
+            self.value = value
+
+        def setTimeoutTimestamp(self, at):
+            self.timeout = at
+
+    n, state = 10_000, State()
+    rows = pd.DataFrame({"at": range(n), "seq": range(n), "is_end": False, "is_error": False})
+    begun = time.process_time()
+    assert list(stalls._watch(60_000_000)((1,), iter([rows]), state)) == []
+    assert state.value == ([0, n - 1], None, False, n - 1) and state.timeout == (n - 1 + 60_000_000) // 1000
+    assert time.process_time() - begun < 2
