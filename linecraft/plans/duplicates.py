@@ -24,6 +24,9 @@ def one_edit_apart(titles: DataFrame) -> DataFrame:
     one is the other without a character, or if both are equal but for the character at
     one place. So each title is hashed without each of its characters. Titles that agree
     in such a hash and its place all match each other, and link to the first of them.
+
+    Titles take far more room than the stored files suggest, by which Spark would
+    send them whole through its driver; so all joins here are merge joins.
     """
     same_digits = F.regexp_replace("plain", "[^0-9]", "")
     hashed = titles.select("node", "plain", same_digits.alias("digits")).select(
@@ -33,14 +36,14 @@ def one_edit_apart(titles: DataFrame) -> DataFrame:
                                           F.substring("plain", i + 1, F.length("plain")))))).alias("at", "rest")) \
         .checkpoint()
     whole = titles.select(F.col("node").alias("other"), same_digits.alias("digits"), F.xxhash64("plain").alias("rest"))
-    shorter = hashed.join(whole, ["digits", "rest"]).select("node", "other")
+    shorter = hashed.join(whole.hint("merge"), ["digits", "rest"]).select("node", "other")
     place = ["digits", "at", "rest"]
     first = hashed.groupBy(*place).agg(F.min("node").alias("other"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    changed = hashed.join(first, place).select("node", "other")
+    changed = hashed.join(first.hint("merge"), place).select("node", "other")
     links = shorter.unionByName(changed).filter("node != other").distinct()
     # Hashes may agree by chance.
-    text = titles.select("node", "plain")
-    return links.join(text, "node").join(text.toDF("other", "other_plain"), "other") \
+    text = titles.select("node", "plain").hint("merge")
+    return links.join(text, "node").join(text.toDF("other", "other_plain").hint("merge"), "other") \
         .filter(F.levenshtein("plain", "other_plain", 1) >= 0).select("node", "other")
 
 
@@ -57,7 +60,7 @@ def catalog_duplicates(catalog: DataFrame) -> DataFrame:
     titles = items.groupBy("plain").agg(F.min("item_id").alias("node")).checkpoint()
     labels = components(one_edit_apart(titles), "node", "other")
     named = titles.join(labels, "node", "left").select("plain", F.coalesce("label", "node").alias("group_id"))
-    grouped = items.join(named, "plain").checkpoint()
+    grouped = items.join(named.hint("merge"), "plain").checkpoint()
     several = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     return grouped.join(several, "group_id", "left_semi").select("item_id", "title", "group_id")
 

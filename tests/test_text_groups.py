@@ -4,7 +4,7 @@ import math
 import re
 from collections import Counter
 
-from linecraft.plans.duplicates import catalog_duplicates, catalog_duplicates_query
+from linecraft.plans.duplicates import catalog_duplicates, catalog_duplicates_query, one_edit_apart
 from linecraft.plans.phrases import frequent_phrases, frequent_phrases_query
 from linecraft.plans.stored import catalog_upsert_query
 
@@ -77,3 +77,12 @@ def test_titles_with_one_typing_error_are_grouped(spark):
 def test_groups_of_the_catalog(spark, small_folder):
     items = [(r.item_id, r.title) for r in catalog_upsert_query(spark, small_folder).collect()]
     assert bag(catalog_duplicates_query(spark, small_folder).collect()) == bag(plain_groups(items))
+
+
+def test_titles_are_not_sent_through_the_driver(spark, capsys):
+    titles = spark.createDataFrame([(1, "a film"), (2, "a fil"), (3, "b film")], "node bigint, plain string").checkpoint()
+    links = one_edit_apart(titles)
+    links.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert {frozenset(r) for r in links.collect()} == {frozenset((1, 2)), frozenset((1, 3))}
