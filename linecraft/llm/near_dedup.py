@@ -6,14 +6,16 @@ are told apart by their occurrence number. Texts that agree in a sketch value ar
 group, and each is compared with the group's leader, the member that meets most others.
 Links stand only if the aligned words make up most of the longer text.
 
-In groups that this leaves in several classes, every two members of different classes
-are compared by a sample of their runs, and aligned if they share enough of it. That
-takes one product of small matrices per group. Linked documents form classes.
+In groups that this leaves in several classes, members of different classes are aligned
+if they share enough words. Near copies differ in few words, so of the words that are
+rarest in the group each must have one that the other has too. Members that share only
+what the whole group has in common, such as a passage, never meet. Linked documents
+form classes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,9 +29,8 @@ from linecraft.llm.spans import TextBlock, mix, text_slices
 from linecraft.operators.graph import components
 from linecraft.session import checkpoint_root, fresh_dir
 
-# Sampled runs are counted in so many bins, and so many texts of a group meet at once.
-BINS = 1024
-PART_ROWS = 2048
+# Groups with more words than this are dealt over several tasks.
+PART_WORDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -47,10 +48,6 @@ class NearCopies:
     runs_per_sketch: int = 3
     # Texts up to this length have so few runs that they also get sketches of one run less.
     short_words: int = 64
-    # About how many of a text's runs are compared before the texts are aligned. The least
-    # similar copies share six tenths of them, most others far less than ``evidence``.
-    run_sample: int = 96
-    evidence: float = 0.25
 
 
 def sketch(block: TextBlock, how: NearCopies) -> np.ndarray:
@@ -184,10 +181,12 @@ def _confirmed(pairs: DataFrame, rows: DataFrame, least: float) -> DataFrame:
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     words = rows.select("row", "codes")
+    # Aligning takes long for the few bytes of a pair, so pairs are dealt over all tasks.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return pairs.join(words.toDF("node", "node_words"), "node") \
         .join(words.toDF("leader", "leader_words"), "leader") \
         .select("node", "leader", "node_words", "leader_words") \
-        .mapInArrow(run, "node bigint, leader bigint")
+        .repartition(tasks, "node", "leader").mapInArrow(run, "node bigint, leader bigint")
 
 
 def _groups(spread: DataFrame) -> DataFrame:
@@ -233,64 +232,85 @@ def _open_groups(groups: DataFrame, labels: DataFrame) -> DataFrame:
     """The groups that still hold more than one class, with each row's class as ``label``."""
     labelled = groups.filter("size > 2").join(labels, "node", "left") \
         .withColumn("label", F.coalesce("label", "node"))
-    mixed = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")) \
-        .filter("low < high").select("bucket")
-    return labelled.join(mixed, "bucket").checkpoint()
+    mixed = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"),
+                                           F.sum("n_words").alias("words")).filter("low < high")
+    return labelled.join(mixed.select("bucket", "words"), "bucket").checkpoint()
 
 
-def _sampled_runs(nodes: DataFrame, rows: DataFrame, how: NearCopies) -> DataFrame:
-    """Each node with the number of its sampled runs, those with the smallest hashes, and their bins.
+def _ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The positions in all ranges of the given ``size`` that begin at ``first``."""
+    ends = np.cumsum(size)
+    return np.repeat(first - ends + size, size) + np.arange(ends[-1])
 
-    The hash below which a run is taken depends on the text's length only, so near
-    copies take the same ones.
+
+def sharing_words(codes: np.ndarray, length: np.ndarray, partners: Callable[[int, np.ndarray], np.ndarray],
+                  least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Each text with those others that have at least ``least`` of the longer one's words, in any order.
+
+    ``codes`` holds the words of all texts, one after another. ``partners(text, others)`` says
+    which of the others a text may be paired with. Repeated words count as often as they occur.
+
+    A text may lack so few of another's words that one of its rarest words, one more than it
+    may lack, must be in the rarest words of the other. Only such texts are compared in full.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            taken = []
-            for codes in batch.column(1).to_pylist():
-                words = np.frombuffer(codes, np.uint16).astype(np.uint64)
-                n = len(words) - how.run_words + 1
-                keys = np.zeros(n, np.uint64)
-                for i in range(how.run_words):
-                    keys = keys << np.uint64(16) | words[i:i + n]
-                keys = np.unique(mix(keys + np.uint64(1)))
-                taken.append(keys[:np.searchsorted(keys, min(how.run_sample / n, 1) * float(2**64 - 2**12))])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(keys) for keys in taken], pa.int64()),
-                 pa.array([(keys % np.uint64(BINS)).astype(np.uint16).tobytes() for keys in taken], pa.binary())],
-                names=["node", "n_runs", "bins"])
-
-    return nodes.join(rows.select(F.col("row").alias("node"), "codes"), "node").select("node", "codes") \
-        .mapInArrow(run, "node bigint, n_runs bigint, bins binary")
-
-
-def _sharing_runs(groups: DataFrame, rows: DataFrame, how: NearCopies) -> DataFrame:
-    """All pairs of a group that are in different classes and may share enough runs.
-
-    Runs are counted in bins, and the product of two texts' counts is never less than the
-    number of runs they share. Large groups are cut into parts, and each two parts meet in
-    a task of their own, so no task holds more than two parts.
+    text = np.repeat(np.arange(len(length)), length)
+    _, word, often = np.unique(_labelled(codes.astype(np.uint64), text, len(length)),
+                               return_inverse=True, return_counts=True)
+    rarity = np.empty(len(often), np.int64)
+    rarity[np.argsort(often, kind="stable")] = np.arange(len(often))
+    words = np.sort(text * len(often) + rarity[word]) - text * len(often)
+    begins = np.cumsum(length) - length
+
+    may_lack = length - np.ceil(least * length - 1e-9).astype(np.int64)
+    rare = np.flatnonzero(np.arange(len(words)) - begins[text] <= may_lack[text])
+    holders = np.bincount(words[rare], minlength=len(often))
+    rare = rare[holders[words[rare]] > 1]
+    held_by = text[rare][np.argsort(words[rare], kind="stable")]
+    holders[holders == 1] = 0
+    first = np.cumsum(holders) - holders
+    own = np.zeros(len(often), bool)
+    for chosen in np.split(rare, np.flatnonzero(np.diff(text[rare])) + 1) if len(rare) else ():
+        one = text[chosen[0]]
+        met = np.zeros(len(length), bool)
+        met[held_by[_ranges(first[words[chosen]], holders[words[chosen]])]] = True
+        others = np.flatnonzero(met)
+        longer = np.maximum(length[one], length[others])
+        others = others[partners(one, others) & (np.minimum(length[one], length[others]) >= least * longer)]
+        if len(others):
+            mine = words[begins[one]:begins[one] + length[one]]
+            own[mine] = True
+            size = length[others]
+            shared = np.add.reduceat(own[words[_ranges(begins[others], size)]], np.cumsum(size) - size, dtype=np.int64)
+            own[mine] = False
+            yield one, others[shared >= least * np.maximum(length[one], size)]
+
+
+def _sharing_words(groups: DataFrame, rows: DataFrame, how: NearCopies) -> DataFrame:
+    """All pairs of a group that are in different classes and share enough words for near copies.
+
+    Large groups are cut into parts, and each two parts meet in a task of their own, so no
+    task holds more than two parts.
     """
     def meet(table: pa.Table) -> pa.Table:
-        node, length, label, runs, part = (table[c].to_numpy() for c in ("node", "n_words", "label", "n_runs", "part"))
-        sizes = [len(b) // 2 for b in table["bins"].to_pylist()]
-        counts = np.zeros((len(node), BINS), np.float32)
-        np.add.at(counts, (np.repeat(np.arange(len(node)), sizes),
-                           np.frombuffer(b"".join(table["bins"].to_pylist()), np.uint16)), 1)
-        low, high = (np.flatnonzero(part == table[c][0].as_py()) for c in ("low", "high"))
-        a, b = np.nonzero(counts[low] @ counts[high].T >= how.evidence * np.minimum.outer(runs[low], runs[high]))
-        a, b = low[a], high[b]
-        near = np.minimum(length[a], length[b]) >= how.similarity * np.maximum(length[a], length[b])
-        keep = near & (label[a] != label[b]) & ((part[a] != part[b]) | (node[a] < node[b]))
-        return pa.table({"node": node[a[keep]], "leader": node[b[keep]]})
-
-    sampled = _sampled_runs(groups.select("node").distinct(), rows, how)
-    parts = F.ceil(F.col("size") / PART_ROWS)
+        node, length, label, part = (table[c].to_numpy() for c in ("node", "n_words", "label", "part"))
+        low, high = table["low"][0].as_py(), table["high"][0].as_py()
+
+        def partners(one: int, others: np.ndarray) -> np.ndarray:
+            in_turn = node[others] > node[one] if low == high else (part[others] == high) & (part[one] == low)
+            return in_turn & (label[others] != label[one])
+
+        codes = np.frombuffer(b"".join(table["codes"].to_pylist()), np.uint16)
+        found = [(np.full(len(others), one), others) for one, others in sharing_words(codes, length, partners, how.similarity)]
+        a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+        return pa.table({"node": np.minimum(node[a], node[b]), "leader": np.maximum(node[a], node[b])})
+
+    parts = F.ceil(F.col("words") / PART_WORDS)
     dealt = groups.withColumn("part", F.pmod(F.xxhash64("node"), parts)) \
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1))) \
         .select("bucket", "node", "n_words", "label", "part", F.least("part", "other").alias("low"),
                 F.greatest("part", "other").alias("high"))
-    return dealt.join(sampled, "node").groupBy("bucket", "low", "high").applyInArrow(meet, "node bigint, leader bigint")
+    return dealt.join(rows.select(F.col("row").alias("node"), "codes"), "node") \
+        .groupBy("bucket", "low", "high").applyInArrow(meet, "node bigint, leader bigint")
 
 
 def find_classes(rows: DataFrame, how: NearCopies) -> DataFrame:
@@ -310,7 +330,7 @@ def find_classes(rows: DataFrame, how: NearCopies) -> DataFrame:
     labels = _joined(labels, _confirmed(_across(led, labels), rows, how.similarity))
 
     unsettled = _open_groups(groups, labels)
-    pairs = _sharing_runs(unsettled, rows, how).distinct()
+    pairs = _sharing_words(unsettled, rows, how).distinct()
     return _joined(labels, _confirmed(pairs, rows, how.similarity))
 
 

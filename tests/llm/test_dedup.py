@@ -5,6 +5,7 @@ import numpy as np
 
 from helpers_llm import ODD, docs, prose
 from linecraft.llm.exact_dedup import drop_copies, exact_groups
+from linecraft.llm import near_dedup
 from linecraft.llm.near_dedup import aligned_words, drop_near_copies, near_groups, similar
 from linecraft.operators.graph import components
 
@@ -149,6 +150,32 @@ def test_copies_are_found_where_many_texts_share_every_run(spark):
     assert all(got[i] == i for i in range(len(texts)) if i not in linked)
 
 
+def test_texts_that_share_only_a_passage_are_not_aligned(spark, monkeypatch):
+    rng = np.random.default_rng(10)
+    shared = " ".join(f"s{i}" for i in range(60))
+    texts = [shared + " " + " ".join(f"w{i}" for i in rng.integers(0, 5000, 60)) for _ in range(300)]
+    texts.append(with_changes(texts[0], rng.permutation(120)[:12], "c"))
+    aligned, confirmed = [], near_dedup._confirmed
+    monkeypatch.setattr(near_dedup, "_confirmed", lambda pairs, *rest: (
+        aligned.append(pairs.count()), confirmed(pairs, *rest))[1])
+    got = {r.doc_id: r.class_id for r in near_groups(docs(spark, texts)).collect()}
+    assert got[300] == 0 and len(set(got.values())) == 300
+    # The leaders of a text's groups, and no pairs beside them.
+    assert aligned[-1] <= 10
+
+
+def test_no_pair_that_shares_enough_words_is_missed():
+    rng = np.random.default_rng(11)
+    # Few different words, so that texts repeat them and often share most.
+    texts = [rng.integers(0, rng.integers(3, 12), rng.integers(5, 25)).astype(np.uint16) for _ in range(200)]
+    length = np.array([len(t) for t in texts])
+    counts = np.array([np.bincount(t, minlength=12) for t in texts])
+    expected = {(i, j) for i in range(200) for j in range(i + 1, 200)
+                if np.minimum(counts[i], counts[j]).sum() >= 0.8 * max(length[i], length[j])}
+    found = near_dedup.sharing_words(np.concatenate(texts), length, lambda one, others: others > one, 0.8)
+    assert {(int(i), int(j)) for i, others in found for j in others} == expected and len(expected) > 50
+
+
 def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91)], "node bigint, leader bigint")
     assert {r.node: r.label for r in components(links).collect()} == {
