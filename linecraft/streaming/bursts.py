@@ -36,11 +36,14 @@ def current_bursts(spark: SparkSession, path: str, least: int = 20, hours: int =
     has a fixed size, however many ratings it stands for.
     """
     counts = latest(spark, path, "item_id bigint, hour bigint", "n bigint")
-    # Every window that holds a rating starts at most so many hours before it.
-    starts = counts.select("item_id", F.explode(F.sequence(F.col("hour") - hours + 1, "hour")).alias("hour"),
-                           F.lit(0).cast("bigint").alias("n"))
-    rows = counts.unionByName(starts).groupBy("item_id", "hour").agg(F.sum("n").alias("count"))
     in_time = Window.partitionBy("item_id").orderBy("hour")
+    # A window lies within ``hours`` of each of its ratings, so most hours are in none with enough of them.
+    busy = F.sum("n").over(in_time.rangeBetween(1 - hours, hours - 1)) >= least
+    needed = F.max("busy").over(in_time.rangeBetween(1 - hours, before + hours - 1))
+    starts = F.when(F.col("busy"), F.sequence(F.col("hour") - hours + 1, "hour")).otherwise(F.array("hour"))
+    rows = counts.withColumn("busy", busy).withColumn("needed", needed).filter("needed") \
+        .select("item_id", F.col("hour").alias("of"), "n", F.explode(starts).alias("hour")) \
+        .groupBy("item_id", "hour").agg(F.sum(F.when(F.col("of") == F.col("hour"), F.col("n")).otherwise(0)).alias("count"))
     earlier = F.coalesce(F.sum("count").over(in_time.rangeBetween(-before, -1)), F.lit(0))
     return rows.select("item_id", F.timestamp_seconds(F.col("hour") * 3600).alias("window_start"),
                        F.sum("count").over(in_time.rangeBetween(0, hours - 1)).alias("n"), earlier.alias("before")) \
