@@ -9,8 +9,8 @@ Links stand only if the aligned words make up most of the longer text.
 In groups that this leaves in several classes, members of different classes are aligned
 if they share enough words. Near copies differ in few words, so of the words that are
 rarest in the group each must have one that the other has too. Members that share only
-what the whole group has in common, such as a passage, never meet. Linked documents
-form classes.
+what the whole group has in common, such as a passage, never meet. One link between two
+classes is enough to join them. Linked documents form classes.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from linecraft.llm.spans import TextBlock, mix, text_slices
 from linecraft.operators.graph import components
 from linecraft.session import checkpoint_root, fresh_dir
 
-# Groups with more words than this are dealt over several tasks.
+# Groups with more words and sketches than this are dealt over several tasks.
 PART_WORDS = 1_000_000
 
 
@@ -285,31 +285,68 @@ def sharing_words(codes: np.ndarray, length: np.ndarray, partners: Callable[[int
             yield one, others[shared >= least * np.maximum(length[one], size)]
 
 
-def _sharing_words(groups: DataFrame, rows: DataFrame, how: NearCopies) -> DataFrame:
-    """All pairs of a group that are in different classes and share enough words for near copies.
+def joining_pairs(codes: np.ndarray, length: np.ndarray, label: np.ndarray,
+                  partners: Callable[[int, np.ndarray], np.ndarray], least: float) -> list[tuple[int, int]]:
+    """Pairs whose near copies join all classes between which any of the texts are near copies.
 
-    Large groups are cut into parts, and each two parts meet in a task of their own, so no
-    task holds more than two parts.
+    ``label`` holds each text's class so far. Two classes become one with the first near copies
+    found, and their members aren't compared any more. The last text left to compare with
+    another is paired unseen, so that most alignments can be dealt over all tasks. There are
+    at most two pairs per text, however many near copies it has.
+    """
+    label = label.copy()
+    ends = np.cumsum(length)
+    pairs = []
+
+    def in_other_class(one: int, others: np.ndarray) -> np.ndarray:
+        apart = label[others] != label[one]
+        apart[apart] = partners(one, others[apart])
+        return apart
+
+    for one, others in sharing_words(codes, length, in_other_class, least):
+        words = codes[ends[one] - length[one]:ends[one]]
+        while len(others):
+            other, others = others[0], others[1:]
+            if not len(others):
+                pairs.append((int(one), int(other)))
+            elif similar(words, codes[ends[other] - length[other]:ends[other]], least):
+                pairs.append((int(one), int(other)))
+                label[label == label[other]] = label[one]
+                others = others[label[others] != label[one]]
+    return pairs
+
+
+def _joining_pairs(groups: DataFrame, rows: DataFrame, how: NearCopies) -> DataFrame:
+    """Pairs whose near copies join all classes of a group that have any between them.
+
+    Two texts are compared in the first group only that they have in common. Large groups are
+    cut into parts, and each two parts meet in a task of their own, so no task holds more than
+    two parts.
     """
     def meet(table: pa.Table) -> pa.Table:
         node, length, label, part = (table[c].to_numpy() for c in ("node", "n_words", "label", "part"))
         low, high = table["low"][0].as_py(), table["high"][0].as_py()
+        before = table["before"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
 
         def partners(one: int, others: np.ndarray) -> np.ndarray:
             in_turn = node[others] > node[one] if low == high else (part[others] == high) & (part[one] == low)
-            return in_turn & (label[others] != label[one])
+            in_turn[in_turn] = ~(before[others[in_turn]] == before[one]).any(axis=1)
+            return in_turn
 
         codes = np.frombuffer(b"".join(table["codes"].to_pylist()), np.uint16)
-        found = [(np.full(len(others), one), others) for one, others in sharing_words(codes, length, partners, how.similarity)]
-        a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-        return pa.table({"node": np.minimum(node[a], node[b]), "leader": np.maximum(node[a], node[b])})
+        pairs = np.array(joining_pairs(codes, length, label, partners, how.similarity), np.int64).reshape(-1, 2)
+        return pa.table({"node": node[pairs[:, 0]], "leader": node[pairs[:, 1]]})
 
-    parts = F.ceil(F.col("words") / PART_WORDS)
+    # A text's sketch values take room beside its words.
+    parts = F.ceil((F.col("words") + F.col("size") * how.sketches) / PART_WORDS)
     dealt = groups.withColumn("part", F.pmod(F.xxhash64("node"), parts)) \
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1))) \
         .select("bucket", "node", "n_words", "label", "part", F.least("part", "other").alias("low"),
                 F.greatest("part", "other").alias("high"))
-    return dealt.join(rows.select(F.col("row").alias("node"), "codes"), "node") \
+    # The sketch values before the group's own: texts that agree in one of them have met there.
+    before = F.slice("sketch", F.lit(1), F.array_position("sketch", F.col("bucket")).cast("int") - 1)
+    return dealt.join(rows.select(F.col("row").alias("node"), "codes", "sketch"), "node") \
+        .withColumn("before", before).drop("sketch") \
         .groupBy("bucket", "low", "high").applyInArrow(meet, "node bigint, leader bigint")
 
 
@@ -330,8 +367,7 @@ def find_classes(rows: DataFrame, how: NearCopies) -> DataFrame:
     labels = _joined(labels, _confirmed(_across(led, labels), rows, how.similarity))
 
     unsettled = _open_groups(groups, labels)
-    pairs = _sharing_words(unsettled, rows, how).distinct()
-    return _joined(labels, _confirmed(pairs, rows, how.similarity))
+    return _joined(labels, _confirmed(_joining_pairs(unsettled, rows, how), rows, how.similarity))
 
 
 def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",

@@ -176,6 +176,22 @@ def test_no_pair_that_shares_enough_words_is_missed():
     assert {(int(i), int(j)) for i, others in found for j in others} == expected and len(expected) > 50
 
 
+def test_pairs_that_join_classes_grow_with_the_texts_only():
+    rng = np.random.default_rng(12)
+    # Texts near one original, all in classes of their own, and some that resemble none.
+    original = np.arange(100)
+    texts = [np.where(rng.random(100) < 0.07, rng.integers(100, 5000, 100), original) for _ in range(200)]
+    texts += [rng.integers(100, 5000, 100) for _ in range(20)]
+    codes, length, label = np.concatenate(texts).astype(np.uint16), np.full(220, 100), np.arange(220)
+    pairs = near_dedup.joining_pairs(codes, length, label, lambda one, others: others > one, 0.8)
+    assert len(pairs) <= 2 * len(texts)
+    for a, b in pairs:
+        if similar(texts[a], texts[b], 0.8):
+            label[label == label[b]] = label[a]
+    close = [(i, j) for i in range(220) for j in range(i) if similar(texts[i], texts[j], 0.8)]
+    assert len(close) > 10_000 and all(label[i] == label[j] for i, j in close)
+
+
 def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91)], "node bigint, leader bigint")
     assert {r.node: r.label for r in components(links).collect()} == {
