@@ -46,22 +46,36 @@ def tag_rating_sample(catalog: DataFrame, ratings: DataFrame, size: int = 100, s
     ``catalog`` has one row per item (``item_id, tags``), ``ratings`` any number of equal
     rows. Each rating gets a number from a hash of its values, the seed and, for equal rows,
     its place among them. A tag's smallest numbers are the sample, so it doesn't depend on
-    the order or the files of the input, and tasks send on ``size`` rows per tag at most.
+    the order or the files of the input.
+
+    The numbers are spread evenly, so a tag's number of ratings tells below which number
+    its smallest ones lie. Only those are sorted; the bound rises until every tag has enough.
     """
     checkpoint_root(ratings.sparkSession)
     columns = ratings.columns
-    equal = ratings.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    # Few rows are equal, so counting them before they meet would only take memory.
+    tasks = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    equal = ratings.repartition(tasks, *columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
     single = equal.select("item_id", "rating", F.xxhash64(*columns).alias("row"),
                           F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
     tags = catalog.select("item_id", F.explode(F.array_distinct(F.split("tags", r"\|", -1))).alias("tag")) \
         .filter("tag != ''").checkpoint()
     totals = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("n")).join(tags, "item_id") \
-        .groupBy("tag").agg(F.sum("n").alias("total"))
+        .groupBy("tag").agg(F.sum("n").alias("total")).checkpoint()
     draw = F.xxhash64(F.lit(seed), "tag", "row", "copy")
+    # An item has few tags: they are looked up, so that the ratings needn't be sorted.
+    drawn = single.join(tags.join(totals, "tag").checkpoint().hint("shuffle_hash"), "item_id") \
+        .select("tag", "item_id", "rating", "total", draw.alias("draw"))
+    expected = 4 * size + 50
+    while True:
+        # From 0 for the smallest number to 1 for the largest.
+        smallest = drawn.filter((F.col("draw") / 2.0**64 + 0.5) * F.col("total") <= expected).checkpoint()
+        found = smallest.groupBy("tag").agg(F.count(F.lit(1)).alias("found"))
+        if totals.join(found, "tag", "left").filter(F.coalesce("found", F.lit(0)) < F.least("total", F.lit(size))).isEmpty():
+            break
+        expected *= 8
     rank = F.row_number().over(Window.partitionBy("tag").orderBy("draw", "item_id", "rating"))
-    return single.join(tags, "item_id").select("tag", "item_id", "rating", draw.alias("draw")) \
-        .withColumn("rank", rank).filter(F.col("rank") <= size) \
-        .join(totals, "tag").select("tag", "item_id", "rating", "total")
+    return smallest.withColumn("rank", rank).filter(F.col("rank") <= size).select("tag", "item_id", "rating", "total")
 
 
 def tag_rating_sample_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -117,3 +117,15 @@ def test_later_items_are_offered_only_to_users_whom_they_can_please(spark, scrat
     monkeypatch.setattr(recommend, "ITEMS_AT_ONCE", 7)
     assert bag(recommend.recommend(rows, catalog, f"{scratch}/model", 1).collect()) == bag(whole)
     assert sum(offered) <= 28 < catalog.count()
+
+
+def test_only_the_smallest_numbers_of_a_tag_are_sorted(spark):
+    items = spark.createDataFrame([(i, f"tag{i}|all") for i in range(40)], "item_id bigint, tags string")
+    ratings = spark.range(8000).select((F.col("id") % 40).alias("item_id"), (F.col("id") % 5).cast("double").alias("rating"),
+                                       (F.col("id") % 4000).alias("user_id"))
+    sample = facts.tag_rating_sample(items, ratings, 1)
+    plan = sample._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Join" not in plan
+    # One rating of each tag, also where none has a number as small as most tags' smallest.
+    assert {(r.tag, r.total) for r in sample.collect()} == {("all", 8000), *((f"tag{i}", 200) for i in range(40))}
+    assert sample.count() == 41
