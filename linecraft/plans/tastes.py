@@ -21,8 +21,12 @@ def tag_profiles(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
     """
     tags = catalog.select("item_id", F.explode(F.array_distinct(F.split("tags", r"\|", -1))).alias("tag")) \
         .filter("tag != ''")
-    counts = ratings.filter("user_id IS NOT NULL").groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("n")) \
-        .join(tags, "item_id").groupBy("user_id", "tag").agg(F.sum("n").alias("n")).checkpoint()
+    # Users rarely rate an item twice, so counting before their ratings meet would only take memory.
+    # An item has few tags: they are looked up, so that the counts needn't be sorted.
+    tasks = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = ratings.filter("user_id IS NOT NULL").repartition(tasks, "user_id", "item_id") \
+        .groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("n")) \
+        .join(tags.hint("shuffle_hash"), "item_id").groupBy("user_id", "tag").agg(F.sum("n").alias("n")).checkpoint()
     totals = counts.groupBy("user_id").agg(F.sum("n").alias("total"))
     return counts.join(totals, "user_id").select("user_id", "tag", (F.col("n") / F.col("total")).alias("share"))
 

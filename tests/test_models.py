@@ -51,3 +51,14 @@ def test_forecast_of_the_activity_files(spark, small_folder):
 def test_groups_of_the_stored_ratings(spark, small_folder):
     rows = tastes.taste_groups_query(spark, small_folder).collect()
     assert {r.group_id for r in rows} == set(range(1, 9))
+
+
+def test_profiles_are_counted_without_sorting_the_ratings(spark, monkeypatch):
+    catalog = spark.createDataFrame([(1, "a|b"), (2, "b")], "item_id bigint, tags string")
+    ratings = spark.createDataFrame([(7, 1), (7, 1), (7, 2), (8, 2)], "user_id bigint, item_id bigint")
+    plans, checkpoint = [], type(ratings).checkpoint
+    monkeypatch.setattr(type(ratings), "checkpoint", lambda df, *rest: (
+        plans.append(df._jdf.queryExecution().executedPlan().toString()), checkpoint(df, *rest))[1])
+    got = {(r.user_id, r.tag): r.share for r in tastes.tag_profiles(catalog, ratings).collect()}
+    assert got == {(7, "a"): 2 / 5, (7, "b"): 3 / 5, (8, "b"): 1.0}
+    assert "ShuffledHashJoin" in plans[0] and "Sort" not in plans[0].replace("SortAggregate", "")
