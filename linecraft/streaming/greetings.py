@@ -10,6 +10,7 @@ Request messages are rows that are neither end nor error rows.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import pandas as pd
@@ -44,43 +45,49 @@ def fanout(df: DataFrame, n: int = 10, template: str = "Hello[%d] %s") -> DataFr
     return numbered.select("call_id", "seq", "i", message.alias("message"))
 
 
+# Calls that share one state are those with the same hash of their id. Checkpoints depend on this number.
+CALL_GROUPS = 4096
+FOLD_INPUT = ["call_id", "seq", "name", "is_end", "is_error"]
 FOLD_OUTPUT = "call_id long, message string"
-FOLD_STATE = ("seqs array<long>, names array<string>, end_seq long, "
-              "failed boolean, done boolean")
+# The ids of closed calls, 8 bytes each; then what open calls have received so far.
+FOLD_STATE = "closed binary, open array<struct<call_id: long, end_seq: long, seqs: array<long>, names: array<string>>>"
 
 
 def _fold_step(greeting: str):
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState):
-        call_id = int(key[0])
-        if state.exists:
-            seqs, names, end_seq, failed, done = state.get
-        else:
-            seqs, names, end_seq, failed, done = [], [], None, False, False
-        buffered = dict(zip(list(seqs or []), list(names or [])))
+        marks, waiting = state.get if state.exists else (b"", [])
+        closed, failed = set(array("q", bytes(marks))), set()
+        ends = {call: end_seq for call, end_seq, _, _ in waiting}
+        received = {call: dict(zip(seqs, names)) for call, _, seqs, names in waiting}
         for pdf in batches:
-            if done:
-                continue
-            for seq, name, is_end, is_error in zip(pdf["seq"], pdf["name"],
-                                                   pdf["is_end"], pdf["is_error"]):
-                seq = int(seq)
+            for call, seq, name, is_end, is_error in zip(*(pdf[c].tolist() for c in FOLD_INPUT)):
+                call, seq = int(call), int(seq)
+                if call in closed:
+                    continue
+                buffered = received.setdefault(call, {})
                 if is_error:
-                    failed = True
+                    failed.add(call)
                 elif is_end:
-                    end_seq = seq if end_seq is None else min(end_seq, seq)
+                    old = ends.get(call)
+                    ends[call] = seq if old is None else min(old, seq)
                 elif isinstance(name, str):
                     old = buffered.get(seq)
                     buffered[seq] = name if old is None else min(old, name)
                 else:
                     buffered.setdefault(seq, None)
-        if done or failed:
-            # Keep only a tombstone, so late messages of the call are ignored.
-            state.update(([], [], end_seq, failed, True))
-        elif end_seq is not None and all(s in buffered for s in range(end_seq)):
-            message = greeting + "".join(f" {buffered[s] or ''}! " for s in range(end_seq))
-            state.update(([], [], end_seq, False, True))
-            yield pd.DataFrame({"call_id": [call_id], "message": [message]})
-        else:
-            state.update((list(buffered.keys()), list(buffered.values()), end_seq, False, False))
+        messages, still_open = {}, []
+        for call, buffered in received.items():
+            end_seq = ends.get(call)
+            if call in failed:
+                continue
+            if end_seq is not None and len(buffered) >= end_seq and all(s in buffered for s in range(end_seq)):
+                messages[call] = greeting + "".join(f" {buffered[s] or ''}! " for s in range(end_seq))
+            else:
+                still_open.append((call, end_seq, list(buffered.keys()), list(buffered.values())))
+        # Closed calls keep only their id, so late messages of them are ignored.
+        state.update((bytes(marks) + array("q", [*failed, *messages]).tobytes(), still_open))
+        if messages:
+            yield pd.DataFrame({"call_id": list(messages), "message": list(messages.values())})
     return step
 
 
@@ -91,9 +98,13 @@ def fold_calls(df: DataFrame, greeting: str = GREETING) -> DataFrame:
     that re-deliveries count once; a call may pause for any time. A completed or
     failed call keeps only a marker of a few bytes, for good, so that rows
     delivered again however late can't re-open it. A null name counts as empty.
+
+    Spark calls the state function once per group and batch, which takes far longer than
+    to fold a call, so calls are dealt over ``CALL_GROUPS`` groups by a hash of their id.
+    A group's state is read and written whole.
     """
-    cols = df.select("call_id", "seq", "name", "is_end", "is_error")
-    return cols.groupBy("call_id").applyInPandasWithState(
+    cols = df.select(F.pmod(F.xxhash64("call_id"), F.lit(CALL_GROUPS)).alias("group"), *FOLD_INPUT)
+    return cols.groupBy("group").applyInPandasWithState(
         _fold_step(greeting), FOLD_OUTPUT, FOLD_STATE, "append", GroupStateTimeout.NoTimeout)
 
 

@@ -83,6 +83,21 @@ def test_fold_stream_equals_batch(spark, scratch):
     assert bag(spark.read.parquet(out).collect()) == bag(batch.collect())
 
 
+def test_fold_keeps_calls_apart_that_share_a_state(spark, scratch):
+    calls = range(1500)
+    feed = Feed(spark, os.path.join(scratch, "in"), REQ_SCHEMA)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    feed.add([req(c, 0, f"n{c}") for c in calls] + [req(c, 2, err=True) for c in calls if c % 5 == 0])
+    feed.add([req(c, 1, end=True, minute=1) for c in calls if c % 2 == 0])
+    run_to_end(greetings.start_fold(feed.stream(), out, ck))
+    # After the restart every message comes again, and the other calls end.
+    feed.add([row for c in calls for row in (req(c, 0, f"n{c}", minute=2), req(c, 1, end=True, minute=2))])
+    query = greetings.start_fold(feed.stream(), out, ck)
+    run_to_end(query)
+    assert bag(spark.read.parquet(out).collect()) == bag([(c, f"Hello  n{c}! ") for c in calls if c % 5])
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < len(calls)
+
+
 def test_replies_and_fanout(spark, scratch):
     rows = [req(1, 0, "world"), req(1, 1, ""), req(1, 2, end=True), req(2, 0, None)]
     df = spark.createDataFrame(rows, REQ_SCHEMA)
